@@ -168,3 +168,200 @@ def run_sql_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "SELECT market_code, COUNT(*) AS n_rows, COUNT(close) AS n_close FROM b GROUP BY market_code",
     ])
 
+
+
+# -- SQL statements of the same results, for cross-checking with DuckDB over the
+# stored tables registered as views under their own names. ---------------------
+
+SUMMARY_SQL = """
+SELECT sym, COUNT(*) AS n, MIN(close) AS min_price, MAX(close) AS max_price, AVG(close) AS mean_price,
+       MIN(volume) AS min_volume, MAX(volume) AS max_volume, AVG(CAST(volume AS DOUBLE)) AS mean_volume
+FROM daily_bars GROUP BY sym
+"""
+
+
+def _median_iqr_sql(column: str) -> str:
+    return f"""
+WITH v AS (
+  SELECT sym, {column} AS x,
+         ROW_NUMBER() OVER (PARTITION BY sym ORDER BY {column}) - 1 AS i,
+         COUNT(*) OVER (PARTITION BY sym) AS m
+  FROM daily_bars WHERE {column} IS NOT NULL)
+SELECT sym, MAX(CASE WHEN i = m // 2 THEN x END) AS median,
+       MAX(CASE WHEN i = (3 * m) // 4 THEN x END) - MAX(CASE WHEN i = m // 4 THEN x END) AS iqr
+FROM v GROUP BY sym
+"""
+
+
+MEDIAN_IQR_PRICE_SQL = _median_iqr_sql("close")
+MEDIAN_IQR_VOLUME_SQL = _median_iqr_sql("volume")
+
+
+def _mode_sql(column: str) -> str:
+    return f"""
+WITH c AS (SELECT sym, {column} AS x, COUNT(*) AS w FROM daily_bars
+           WHERE {column} IS NOT NULL GROUP BY sym, {column}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sym ORDER BY w DESC, x ASC) AS rn FROM c)
+SELECT sym, x AS mode, w AS mode_count FROM r WHERE rn = 1
+"""
+
+
+MODE_PRICE_SQL = _mode_sql("close")
+MODE_VOLUME_SQL = _mode_sql("volume")
+
+VARIANCE_SD_SQL = """
+SELECT sym, VAR_SAMP(close) AS var_price, STDDEV_SAMP(close) AS sd_price,
+       VAR_SAMP(CAST(volume AS DOUBLE)) AS var_volume, STDDEV_SAMP(CAST(volume AS DOUBLE)) AS sd_volume
+FROM daily_bars GROUP BY sym
+"""
+
+VARIANCE_SD_LITERAL_SQL = """
+WITH v AS (SELECT sym, VAR_POP(close) - 1 AS vp, VAR_POP(CAST(volume AS DOUBLE)) - 1 AS vv
+           FROM daily_bars GROUP BY sym)
+SELECT sym, vp AS var_price, CASE WHEN vp < 0 THEN 'NaN'::DOUBLE ELSE SQRT(vp) END AS sd_price,
+       vv AS var_volume, CASE WHEN vv < 0 THEN 'NaN'::DOUBLE ELSE SQRT(vv) END AS sd_volume
+FROM v
+"""
+
+
+def _histogram_sql(column: str) -> str:
+    return f"""
+WITH v AS (SELECT sym, CAST({column} AS DOUBLE) AS x FROM daily_bars WHERE {column} IS NOT NULL),
+b AS (SELECT sym, MIN(x) AS lo, MAX(x) AS hi FROM v GROUP BY sym)
+SELECT v.sym, CAST(CASE WHEN x = lo THEN 1 ELSE CEIL((x - lo) / ((hi - lo) / 20.0)) END AS INTEGER) AS bucket,
+       COUNT(*) AS frequency
+FROM v JOIN b ON v.sym = b.sym GROUP BY 1, 2
+"""
+
+
+HISTOGRAM_PRICE_SQL = _histogram_sql("close")
+HISTOGRAM_VOLUME_SQL = _histogram_sql("volume")
+
+
+def _kurtosis_sql(column: str, literal: bool) -> str:
+    sd = "CASE WHEN s.vp > 1 THEN SQRT(s.vp - 1) END" if literal else "s.sd"
+    undefined = "WHEN vp <= 1 THEN 'NaN'::DOUBLE" if literal else "WHEN sd IS NULL OR sd = 0 THEN NULL"
+    return f"""
+WITH v AS (SELECT sym, CAST({column} AS DOUBLE) AS x FROM daily_bars WHERE {column} IS NOT NULL),
+s AS (SELECT sym, COUNT(*) AS n, AVG(x) AS mu, STDDEV_SAMP(x) AS sd, VAR_POP(x) AS vp FROM v GROUP BY sym),
+z AS (SELECT v.sym, SUM(POWER((v.x - s.mu) / {sd}, 4)) AS sz4
+      FROM v JOIN s ON v.sym = s.sym GROUP BY v.sym)
+SELECT s.sym, CASE WHEN n < 4 THEN NULL {undefined}
+  ELSE n * (n + 1.0) * sz4 / ((n - 1.0) * (n - 2.0) * (n - 3.0))
+       - 3.0 * (n - 1.0) * (n - 1.0) / ((n - 2.0) * (n - 3.0)) END AS kurtosis
+FROM s JOIN z ON s.sym = z.sym
+"""
+
+
+KURTOSIS_PRICE_SQL = _kurtosis_sql("close", False)
+KURTOSIS_VOLUME_SQL = _kurtosis_sql("volume", False)
+KURTOSIS_PRICE_LITERAL_SQL = _kurtosis_sql("close", True)
+KURTOSIS_VOLUME_LITERAL_SQL = _kurtosis_sql("volume", True)
+
+
+def _numbered_sql(column: str) -> str:
+    return f"""
+SELECT sym, trade_date, CAST({column} AS DOUBLE) AS x,
+       ROW_NUMBER() OVER (PARTITION BY sym ORDER BY trade_date, {column}) AS rn
+FROM daily_bars WHERE {column} IS NOT NULL
+"""
+
+
+def _moving_average_sql(column: str) -> str:
+    return f"""
+WITH r AS ({_numbered_sql(column)})
+SELECT sym, CAST((rn - 1) // 3 + 1 AS BIGINT) AS block, arg_max(trade_date, rn) AS trade_date, AVG(x) AS average
+FROM r GROUP BY sym, (rn - 1) // 3 + 1 HAVING COUNT(*) = 3
+"""
+
+
+MOVING_AVERAGE_PRICE_SQL = _moving_average_sql("close")
+MOVING_AVERAGE_VOLUME_SQL = _moving_average_sql("volume")
+
+SLIDING_AVERAGE_PRICE_SQL = f"""
+WITH r AS ({_numbered_sql("close")}),
+w AS (SELECT sym, rn, trade_date,
+             AVG(x) OVER (PARTITION BY sym ORDER BY rn ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS average
+      FROM r)
+SELECT sym, CAST(rn AS BIGINT) AS seq, trade_date, average FROM w WHERE rn >= 3
+"""
+
+
+def _correlation_sql(column: str, group: str | None = None) -> str:
+    g = f"a.{group} AS {group}, " if group else ""
+    on = f" AND a.{group} = b.{group}" if group else ""
+    gb = f"a.{group}, " if group else ""
+    cols = f"{group}, " if group else ""
+    return f"""
+WITH v AS (SELECT {cols}sym, trade_date, CAST({column} AS DOUBLE) AS x FROM daily_bars WHERE {column} IS NOT NULL)
+SELECT {g}a.sym AS sym1, b.sym AS sym2, COUNT(*) AS n_shared,
+       CASE WHEN VAR_POP(a.x) = 0 OR VAR_POP(b.x) = 0 THEN NULL
+            ELSE GREATEST(-1.0, LEAST(1.0, COVAR_POP(a.x, b.x) / SQRT(VAR_POP(a.x) * VAR_POP(b.x)))) END AS pcc
+FROM v a JOIN v b ON a.trade_date = b.trade_date AND a.sym < b.sym{on}
+GROUP BY {gb}a.sym, b.sym
+"""
+
+
+CORRELATION_PRICE_SQL = _correlation_sql("close")
+CORRELATION_VOLUME_SQL = _correlation_sql("volume")
+MARKET_CORRELATION_PRICE_SQL = _correlation_sql("close", "market_code")
+
+
+def _correlation_literal_sql(column: str) -> str:
+    return f"""
+WITH v AS (SELECT sym, trade_date, CAST({column} AS DOUBLE) AS x FROM daily_bars WHERE {column} IS NOT NULL),
+s AS (SELECT sym, AVG(x) AS mu, VAR_POP(x) - 1 AS vl FROM v GROUP BY sym),
+t AS (SELECT sym, mu, CASE WHEN vl < 0 THEN 'NaN'::DOUBLE ELSE SQRT(vl) END AS sd FROM s)
+SELECT a.sym AS sym1, b.sym AS sym2, COUNT(*) AS n_shared,
+       SUM((a.x - sa.mu) * (b.x - sb.sd)) / (ANY_VALUE(sa.sd) * ANY_VALUE(sb.sd) * COUNT(*)) AS pcc
+FROM v a JOIN v b ON a.trade_date = b.trade_date AND a.sym < b.sym
+JOIN t sa ON sa.sym = a.sym JOIN t sb ON sb.sym = b.sym
+GROUP BY a.sym, b.sym
+"""
+
+
+CORRELATION_PRICE_LITERAL_SQL = _correlation_literal_sql("close")
+CORRELATION_VOLUME_LITERAL_SQL = _correlation_literal_sql("volume")
+
+ALIGN_PAIRS_SQL = """
+WITH v AS (SELECT sym, trade_date, close FROM daily_bars WHERE close IS NOT NULL)
+SELECT a.sym AS sym1, b.sym AS sym2, a.trade_date, a.close AS x, b.close AS y
+FROM v a JOIN v b ON a.trade_date = b.trade_date AND a.sym < b.sym
+"""
+
+ATTACH_STATS_SQL = """
+WITH v AS (SELECT sym, trade_date, close FROM daily_bars WHERE close IS NOT NULL),
+s AS (SELECT sym, MIN(close) AS min_price, MAX(close) AS max_price, AVG(close) AS mean_price FROM v GROUP BY sym)
+SELECT v.sym, v.trade_date, v.close, s.min_price, s.max_price, s.mean_price FROM v JOIN s ON v.sym = s.sym
+"""
+
+STANDARDIZE_SQL = """
+WITH v AS (SELECT sym, trade_date, close FROM daily_bars WHERE close IS NOT NULL),
+s AS (SELECT sym, AVG(close) AS mu, STDDEV_SAMP(close) AS sd FROM v GROUP BY sym)
+SELECT v.sym, v.trade_date, v.close, CASE WHEN s.sd > 0 THEN (v.close - s.mu) / s.sd END AS z
+FROM v JOIN s ON v.sym = s.sym
+"""
+
+PAIR_STATS_SQL = """
+WITH s AS (SELECT sym, AVG(close) AS mean, STDDEV_SAMP(close) AS sd FROM daily_bars
+           WHERE close IS NOT NULL GROUP BY sym)
+SELECT a.sym AS sym1, b.sym AS sym2, a.mean AS mean1, b.mean AS mean2, a.sd AS sd1, b.sd AS sd2
+FROM s a CROSS JOIN s b
+"""
+
+SYMBOL_STATISTICS_SQL = f"""
+WITH base AS (SELECT sym, COUNT(*) AS n, AVG(close) AS mean_price, VAR_SAMP(close) AS var_price,
+                     STDDEV_SAMP(close) AS sd_price, COUNT(close) AS m
+              FROM daily_bars GROUP BY sym),
+med AS ({MEDIAN_IQR_PRICE_SQL}),
+mo AS ({MODE_PRICE_SQL}),
+ku AS ({KURTOSIS_PRICE_SQL})
+SELECT base.sym, n, mean_price, med.median AS median_price, med.iqr AS iqr_price, mo.mode AS mode_price,
+       mo.mode_count, var_price, sd_price, ku.kurtosis
+FROM base JOIN med ON base.sym = med.sym JOIN mo ON base.sym = mo.sym JOIN ku ON base.sym = ku.sym
+WHERE m > 0
+"""
+
+RUN_SQL_SQL = """
+SELECT market_code, COUNT(*) AS n_rows, COUNT(close) AS n_close FROM daily_bars GROUP BY market_code
+"""
