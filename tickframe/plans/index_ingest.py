@@ -247,3 +247,140 @@ def export_quote_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = export_quote_lines(index_quotes(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     write_single_text_file(lines, f"{work_dir(spark, 'quote-export')}/index_quotes.csv")
     return lines
+
+
+# -- SQL statements of the same results, for cross-checking with DuckDB over the
+# stored tables registered as views under their own names. ---------------------
+
+_DECIMAL = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+
+
+def _index_fields_sql(line: str) -> str:
+    parts = f"string_split({line}, ',')"
+    names = INDEX_COLUMNS[1:]
+    typed = ", ".join(
+        f"CASE WHEN regexp_full_match({parts}[{i}], {_DECIMAL}) THEN CAST({parts}[{i}] AS DOUBLE) END AS {name}"
+        for i, name in enumerate(names, start=2))
+    return f"{parts}[1] AS report_date, {typed}"
+
+
+def _chosen_rows_cte(order: str) -> str:
+    """CTEs ``chosen`` (one status-200 fetch per index) and ``rows`` (its parsed lines)."""
+    return f"""
+ok AS (SELECT * FROM index_fetches WHERE status = 200),
+ranked AS (SELECT index_sym, fetch_id, COUNT(*) OVER (PARTITION BY index_sym) AS n_ok,
+                  ROW_NUMBER() OVER (PARTITION BY index_sym ORDER BY {order}) AS rn FROM ok),
+chosen AS (SELECT index_sym, fetch_id, n_ok FROM ranked WHERE rn = 1),
+firsts AS (SELECT fetch_id, MIN(line_no) AS f FROM index_file_lines GROUP BY fetch_id),
+body AS (SELECT c.index_sym, l.line_no, l.line, c.n_ok FROM index_file_lines l
+         JOIN chosen c ON l.fetch_id = c.fetch_id JOIN firsts ON firsts.fetch_id = l.fetch_id
+         WHERE NOT (l.line_no = firsts.f AND split_part(l.line, ',', 1) = 'Date') AND l.line <> ''),
+rows AS (SELECT index_sym, n_ok, {_index_fields_sql('line')} FROM body)
+"""
+
+
+LATEST_ROWS_CTE = _chosen_rows_cte("requested_at DESC, fetch_id DESC")
+
+FETCH_SOURCES_SQL = """
+SELECT l.fetch_id, f.index_sym, f.requested_at, l.line_no, l.line
+FROM index_file_lines l JOIN index_fetches f ON l.fetch_id = f.fetch_id WHERE f.status = 200
+"""
+
+FETCH_STATUS_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY index_sym ORDER BY requested_at DESC, fetch_id DESC) AS rn,
+                  ROW_NUMBER() OVER (PARTITION BY index_sym, status = 200
+                                     ORDER BY requested_at DESC, fetch_id DESC) AS rn_ok
+           FROM index_fetches),
+a AS (SELECT index_sym, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE status = 200) AS successes
+      FROM index_fetches GROUP BY index_sym),
+l AS (SELECT index_sym, status AS last_status FROM r WHERE rn = 1),
+s AS (SELECT index_sym, fetch_id AS last_success_fetch_id, requested_at AS last_success_at
+      FROM r WHERE status = 200 AND rn_ok = 1)
+SELECT a.index_sym, attempts, successes, last_status, last_success_fetch_id, last_success_at,
+       COALESCE(last_status = 200, false) AS current_ok
+FROM a JOIN l ON a.index_sym = l.index_sym LEFT JOIN s ON a.index_sym = s.index_sym
+"""
+
+SOURCE_MANIFEST_SQL = f"""
+SELECT i.sym AS index_sym, i.market_code, 'idx_' || lower(i.ticker) AS table_name,
+       'idx_' || lower(i.ticker) || '.csv' AS file_name,
+       'stockindex/idx_' || lower(i.ticker) || '/idx_' || lower(i.ticker) || '.csv' AS path,
+       CASE WHEN m.url_style = 'plain' THEN m.url_base || '?s=' || i.ticker
+            WHEN m.url_style = 'dated' THEN m.url_base || '?s=%5E' || i.ticker || '&d=11&e=31&f=2026'
+                                         || '{DATED_URL_SUFFIX}' END AS url
+FROM instruments i LEFT JOIN markets m ON i.market_code = m.market_code
+WHERE i.kind = 'index'
+"""
+
+DROP_INDEX_HEADER_SQL = """
+WITH firsts AS (SELECT fetch_id, MIN(line_no) AS f FROM index_file_lines GROUP BY fetch_id)
+SELECT l.fetch_id, l.line_no, l.line FROM index_file_lines l JOIN firsts ON l.fetch_id = firsts.fetch_id
+WHERE NOT (l.line_no = firsts.f AND split_part(l.line, ',', 1) = 'Date')
+"""
+
+READ_INDEX_SQL = f"""
+SELECT fetch_id, line_no, {_index_fields_sql('line')}
+FROM index_file_lines WHERE line <> '' AND split_part(line, ',', 1) <> 'Date'
+"""
+
+INGEST_INDEX_HISTORY_SQL = f"""
+WITH {LATEST_ROWS_CTE}
+SELECT index_sym, report_date, open, high, low, close, volume, adj_close FROM rows
+"""
+
+WRITE_BY_INDEX_SQL = f"""
+WITH {LATEST_ROWS_CTE},
+first_rows AS (
+  WITH {_chosen_rows_cte("requested_at ASC, fetch_id ASC")}
+  SELECT * FROM rows)
+SELECT index_sym, report_date, open, high, low, close, volume, adj_close FROM rows WHERE n_ok >= 2
+UNION ALL
+SELECT index_sym, report_date, open, high, low, close, volume, adj_close FROM first_rows WHERE n_ok = 1
+"""
+
+REGISTER_INDEX_TABLES_SQL = f"""
+WITH {LATEST_ROWS_CTE}
+SELECT 'idx_' || lower(i.ticker) AS table_name, COUNT(*) AS n_rows
+FROM rows JOIN instruments i ON i.sym = rows.index_sym GROUP BY 1
+"""
+
+SHOW_TABLES_SQL = f"""
+SELECT table_name FROM ({REGISTER_INDEX_TABLES_SQL})
+"""
+
+SCAN_TABLE_SQL = f"""
+WITH {LATEST_ROWS_CTE},
+first_index AS (SELECT MIN(index_sym) AS s FROM rows JOIN instruments i ON i.sym = rows.index_sym)
+SELECT report_date, open, high, low, close, volume, adj_close FROM rows, first_index WHERE index_sym = s
+"""
+
+INDEX_QUOTES_CTE = f"""{LATEST_ROWS_CTE},
+index_quotes AS (
+  SELECT index_sym AS sym,
+         CASE WHEN regexp_full_match(report_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(report_date AS DATE) END AS trade_date,
+         open, high, low, close, CAST(trunc(volume) AS BIGINT) AS volume, adj_close
+  FROM rows)
+"""
+
+INDEX_QUOTES_SQL = f"""
+WITH {INDEX_QUOTES_CTE}
+SELECT * FROM index_quotes WHERE trade_date IS NOT NULL
+"""
+
+INDEX_SUMMARY_SQL = f"""
+WITH {INDEX_QUOTES_CTE}
+SELECT sym, COUNT(*) AS n, MIN(close) AS min_price, MAX(close) AS max_price, AVG(close) AS mean_price,
+       MIN(volume) AS min_volume, MAX(volume) AS max_volume, AVG(CAST(volume AS DOUBLE)) AS mean_volume
+FROM index_quotes WHERE trade_date IS NOT NULL GROUP BY sym
+"""
+
+INDEX_CORRELATION_PRICE_SQL = f"""
+WITH {INDEX_QUOTES_CTE},
+v AS (SELECT sym, trade_date, close AS x FROM index_quotes WHERE trade_date IS NOT NULL AND close IS NOT NULL)
+SELECT a.sym AS sym1, b.sym AS sym2, COUNT(*) AS n_shared,
+       CASE WHEN VAR_POP(a.x) = 0 OR VAR_POP(b.x) = 0 THEN NULL
+            ELSE GREATEST(-1.0, LEAST(1.0, COVAR_POP(a.x, b.x) / SQRT(VAR_POP(a.x) * VAR_POP(b.x)))) END AS pcc
+FROM v a JOIN v b ON a.trade_date = b.trade_date AND a.sym < b.sym
+GROUP BY a.sym, b.sym
+"""
