@@ -252,3 +252,136 @@ def correlation_matrix_price_literal(spark: SparkSession, data_dir: str) -> Data
 def correlation_matrix_volume_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_job(spark, data_dir, reports.VOLUME_PCC_FILE,
                        lambda b: reports.correlation_matrix_report(pairs.correlation(b, "volume", literal=True)))
+
+
+# -- SQL statements of the same results, for cross-checking with DuckDB over the
+# stored tables registered as views under their own names. The number format
+# rounds half up from the shortest decimal form of each double, as the report
+# format does, and never cuts a value wider than its field. ------------------
+
+def _pad(text: str, width: int) -> str:
+    return f"(CASE WHEN length({text}) >= {width} THEN {text} ELSE lpad({text}, {width}, ' ') END)"
+
+
+def _fixed_sql(x: str, width: int, decimals: int = 2) -> str:
+    digits = (f"CAST(ROUND(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18)), {decimals}) "
+              f"AS DECIMAL(38,{decimals}))")
+    text = (f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN 'NaN' "
+            f"WHEN isinf({x}) THEN CASE WHEN {x} > 0 THEN 'Infinity' ELSE '-Infinity' END "
+            f"WHEN {x} < 0 AND {digits} = 0 THEN '-' || CAST({digits} AS VARCHAR) "
+            f"ELSE CAST({digits} AS VARCHAR) END)")
+    return _pad(text, width) if width else text
+
+
+def _int_sql(x: str, width: int) -> str:
+    return _pad(f"COALESCE(CAST({x} AS VARCHAR), 'NaN')", width)
+
+
+def _keyed_report_sql(stats_sql: str, header: str, fields: list[str], order: str = "sym") -> str:
+    line = " || chr(9) || ".join(fields)
+    return f"""
+WITH s AS ({stats_sql})
+SELECT 1 AS line_no, '{header}' AS line
+UNION ALL
+SELECT ROW_NUMBER() OVER (ORDER BY {order}) + 1 AS line_no, {line} AS line FROM s
+"""
+
+
+def _report_sqls(literal: bool) -> dict[str, str]:
+    from tickframe.plans import statistics as st
+    corr_price = st.CORRELATION_PRICE_LITERAL_SQL if literal else st.CORRELATION_PRICE_SQL
+    corr_volume = st.CORRELATION_VOLUME_LITERAL_SQL if literal else st.CORRELATION_VOLUME_SQL
+    variance = st.VARIANCE_SD_LITERAL_SQL if literal else st.VARIANCE_SD_SQL
+    kurt_price = st.KURTOSIS_PRICE_LITERAL_SQL if literal else st.KURTOSIS_PRICE_SQL
+    kurt_volume = st.KURTOSIS_VOLUME_LITERAL_SQL if literal else st.KURTOSIS_VOLUME_SQL
+    sym4 = _pad("sym", 4)
+    return {
+        reports.SUMMARY_FILE: _keyed_report_sql(st.SUMMARY_SQL, reports.SUMMARY_HEADER, [
+            sym4, _int_sql("n", 5), _fixed_sql("min_price", 10), _fixed_sql("max_price", 10),
+            _fixed_sql("mean_price", 10), _int_sql("min_volume", 11), _int_sql("max_volume", 11),
+            _fixed_sql("mean_volume", 11)]),
+        reports.PRICE_MEDIAN_FILE: _keyed_report_sql(st.MEDIAN_IQR_PRICE_SQL, reports.PRICE_MEDIAN_HEADER, [
+            sym4, _fixed_sql("median", 12), _fixed_sql("iqr", 10)]),
+        reports.PRICE_MODE_FILE: _keyed_report_sql(st.MODE_PRICE_SQL, reports.PRICE_MODE_HEADER, [
+            sym4, _fixed_sql("mode", 10)]),
+        reports.VOLUME_MEDIAN_FILE: _keyed_report_sql(st.MEDIAN_IQR_VOLUME_SQL, reports.VOLUME_MEDIAN_HEADER, [
+            sym4, _int_sql("median", 13), _int_sql("iqr", 11)]),
+        reports.VOLUME_MODE_FILE: _keyed_report_sql(st.MODE_VOLUME_SQL, reports.VOLUME_MODE_HEADER, [
+            sym4, _int_sql("mode", 11)]),
+        reports.VARIANCE_FILE: _keyed_report_sql(variance, reports.VARIANCE_HEADER, [
+            sym4, _fixed_sql("var_price", 15), _fixed_sql("sd_price", 9), _fixed_sql("var_volume", 16),
+            _fixed_sql("sd_volume", 10)]),
+        reports.PRICE_HISTOGRAM_FILE: _keyed_report_sql(st.HISTOGRAM_PRICE_SQL, reports.PRICE_HISTOGRAM_HEADER, [
+            sym4, _int_sql("bucket", 13), _int_sql("frequency", 9)], "sym, bucket"),
+        reports.VOLUME_HISTOGRAM_FILE: _keyed_report_sql(st.HISTOGRAM_VOLUME_SQL, reports.VOLUME_HISTOGRAM_HEADER, [
+            sym4, _int_sql("bucket", 13), _int_sql("frequency", 9)], "sym, bucket"),
+        reports.PRICE_PCC_FILE: _matrix_sql(corr_price),
+        reports.VOLUME_PCC_FILE: _matrix_sql(corr_volume),
+        reports.PRICE_KURTOSIS_FILE: _keyed_report_sql(kurt_price, reports.KURTOSIS_HEADER, [
+            sym4, _fixed_sql("kurtosis", 0)]),
+        reports.VOLUME_KURTOSIS_FILE: _keyed_report_sql(kurt_volume, reports.KURTOSIS_HEADER, [
+            sym4, _fixed_sql("kurtosis", 0)]),
+        reports.PRICE_MOVING_AVERAGE_FILE: _keyed_report_sql(
+            st.MOVING_AVERAGE_PRICE_SQL, reports.MOVING_AVERAGE_HEADER,
+            [sym4, _pad("strftime(trade_date, '%Y-%m-%d')", 10), _fixed_sql("average", 0)], "sym, block"),
+        reports.VOLUME_MOVING_AVERAGE_FILE: _keyed_report_sql(
+            st.MOVING_AVERAGE_VOLUME_SQL, reports.MOVING_AVERAGE_HEADER,
+            [sym4, _pad("strftime(trade_date, '%Y-%m-%d')", 10), _fixed_sql("average", 0)], "sym, block"),
+    }
+
+
+def _matrix_sql(pairs_sql: str) -> str:
+    blank = reports.MATRIX_BLANK
+    return f"""
+WITH p AS ({pairs_sql}),
+axis AS (SELECT sym, ROW_NUMBER() OVER (ORDER BY sym) AS i
+         FROM (SELECT sym1 AS sym FROM p UNION SELECT sym2 FROM p)),
+cells AS (SELECT a.i, b.i AS j, {_fixed_sql('p.pcc', 0, 3)} || chr(9) AS cell
+          FROM axis a JOIN axis b ON b.i > a.i LEFT JOIN p ON p.sym1 = a.sym AND p.sym2 = b.sym),
+r AS (SELECT a.i, a.sym, string_agg(c.cell, '' ORDER BY c.j) AS cells
+      FROM axis a LEFT JOIN cells c ON c.i = a.i GROUP BY a.i, a.sym)
+SELECT 1 AS line_no, '{blank}' || chr(9) || COALESCE((SELECT string_agg({_pad('sym', 5)} || chr(9), '' ORDER BY i)
+                                                     FROM axis), '') AS line
+UNION ALL
+SELECT i + 1, {_pad('sym', 5)} || chr(9) || repeat('{blank}' || chr(9), CAST(i AS INTEGER)) || COALESCE(cells, '')
+FROM r
+"""
+
+
+_DEFAULT_REPORTS = _report_sqls(False)
+_LITERAL_REPORTS = _report_sqls(True)
+
+REPORT_SUMMARY_SQL = _DEFAULT_REPORTS[reports.SUMMARY_FILE]
+REPORT_MEDIAN_PRICE_SQL = _DEFAULT_REPORTS[reports.PRICE_MEDIAN_FILE]
+REPORT_MEDIAN_VOLUME_SQL = _DEFAULT_REPORTS[reports.VOLUME_MEDIAN_FILE]
+REPORT_MODE_PRICE_SQL = _DEFAULT_REPORTS[reports.PRICE_MODE_FILE]
+REPORT_MODE_VOLUME_SQL = _DEFAULT_REPORTS[reports.VOLUME_MODE_FILE]
+REPORT_VARIANCE_SQL = _DEFAULT_REPORTS[reports.VARIANCE_FILE]
+REPORT_VARIANCE_LITERAL_SQL = _LITERAL_REPORTS[reports.VARIANCE_FILE]
+REPORT_HISTOGRAM_PRICE_SQL = _DEFAULT_REPORTS[reports.PRICE_HISTOGRAM_FILE]
+REPORT_HISTOGRAM_VOLUME_SQL = _DEFAULT_REPORTS[reports.VOLUME_HISTOGRAM_FILE]
+CORRELATION_MATRIX_PRICE_SQL = _DEFAULT_REPORTS[reports.PRICE_PCC_FILE]
+CORRELATION_MATRIX_VOLUME_SQL = _DEFAULT_REPORTS[reports.VOLUME_PCC_FILE]
+CORRELATION_MATRIX_PRICE_LITERAL_SQL = _LITERAL_REPORTS[reports.PRICE_PCC_FILE]
+CORRELATION_MATRIX_VOLUME_LITERAL_SQL = _LITERAL_REPORTS[reports.VOLUME_PCC_FILE]
+REPORT_KURTOSIS_PRICE_SQL = _DEFAULT_REPORTS[reports.PRICE_KURTOSIS_FILE]
+REPORT_KURTOSIS_VOLUME_SQL = _DEFAULT_REPORTS[reports.VOLUME_KURTOSIS_FILE]
+REPORT_KURTOSIS_PRICE_LITERAL_SQL = _LITERAL_REPORTS[reports.PRICE_KURTOSIS_FILE]
+REPORT_KURTOSIS_VOLUME_LITERAL_SQL = _LITERAL_REPORTS[reports.VOLUME_KURTOSIS_FILE]
+REPORT_MOVING_AVERAGE_PRICE_SQL = _DEFAULT_REPORTS[reports.PRICE_MOVING_AVERAGE_FILE]
+REPORT_MOVING_AVERAGE_VOLUME_SQL = _DEFAULT_REPORTS[reports.VOLUME_MOVING_AVERAGE_FILE]
+
+
+def _analysis_sql(report_sqls: dict[str, str]) -> str:
+    from tickframe.plans.quote_loads import QUOTE_LINES_CTE
+    parts = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, line_no, line FROM ({report_sqls[name]})" for name in REPORT_ORDER)
+    return f"""
+WITH {QUOTE_LINES_CTE},
+daily_bars AS (SELECT sym, trade_date, close, volume FROM loaded)
+{parts}
+"""
+
+
+ANALYZE_QUOTES_SQL = _analysis_sql(_DEFAULT_REPORTS)
+ANALYZE_QUOTES_LITERAL_SQL = _analysis_sql(_LITERAL_REPORTS)
