@@ -19,8 +19,8 @@ def fixed(value: Column, width: int | None = None, decimals: int = 2) -> Column:
 
 def integer(value: Column, width: int) -> Column:
     """``%{width}d``; a null prints as NaN padded to the width."""
-    return F.coalesce(F.format_string(f"%{width}d", value.cast("bigint")),
-                      F.lpad(F.lit("NaN"), width, " "))
+    return F.when(value.isNull(), F.lpad(F.lit("NaN"), width, " ")).otherwise(
+        F.format_string(f"%{width}d", value.cast("bigint")))
 
 
 def text(value: Column, width: int) -> Column:

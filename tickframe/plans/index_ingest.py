@@ -83,6 +83,7 @@ def ingest(spark: SparkSession, fetches: DataFrame, lines: DataFrame, root: str,
     rows = index_files.index_rows(fetches, lines, "latest")
     store = f"{root}/store"
     write_index_store(rows, store)
+    spark.catalog.refreshByPath(store)
     if instrument_table is not None and namespace:
         catalog.ensure_namespace(spark, namespace, f"{root}/catalog")
         catalog.register_index_tables(spark, store, instrument_table, namespace)
