@@ -385,3 +385,17 @@ SELECT a.sym AS sym1, b.sym AS sym2, COUNT(*) AS n_shared,
 FROM v a JOIN v b ON a.trade_date = b.trade_date AND a.sym < b.sym
 GROUP BY a.sym, b.sym
 """
+
+EXPORT_QUOTE_CSV_SQL = f"""
+WITH {INDEX_QUOTES_CTE},
+q AS (SELECT * FROM index_quotes WHERE trade_date IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL),
+l AS (SELECT sym, trade_date,
+             concat_ws(',', sym, strftime(trade_date, '%Y-%m-%d'), COALESCE(CAST(open AS VARCHAR), ''),
+                       COALESCE(CAST(high AS VARCHAR), ''), COALESCE(CAST(low AS VARCHAR), ''),
+                       CAST(close AS VARCHAR), CAST(volume AS VARCHAR), COALESCE(CAST(adj_close AS VARCHAR), ''))
+               AS line
+      FROM q)
+SELECT CAST(1 AS BIGINT) AS line_no, 'Sym,Date,Open,High,Low,Close,Volume,Adjusted' AS line
+UNION ALL
+SELECT ROW_NUMBER() OVER (ORDER BY sym, trade_date, line) + 1, line FROM l
+"""

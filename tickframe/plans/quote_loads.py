@@ -265,3 +265,18 @@ SELECT regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS folder,
        COUNT(DISTINCT file_name) AS n_files, SUM(strlen(line) + 1) AS n_bytes
 FROM quote_file_lines GROUP BY 1
 """
+
+
+def _build_quotes_sql() -> str:
+    from tickframe.plans.index_ingest import INDEX_QUOTES_CTE
+    merged = MERGE_QUOTE_FILES_SQL.replace("WITH ", "", 1)
+    return f"""
+WITH {INDEX_QUOTES_CTE},
+merged AS (WITH {merged})
+SELECT sym, trade_date, open, high, low, close, volume, adj_close FROM merged
+UNION ALL
+SELECT sym, trade_date, open, high, low, close, volume, adj_close FROM index_quotes WHERE trade_date IS NOT NULL
+"""
+
+
+BUILD_QUOTES_SQL = _build_quotes_sql()
