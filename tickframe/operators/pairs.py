@@ -36,10 +36,28 @@ def _keys(key: str | Sequence[str] | None) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def block_count(symbols: DataFrame, sym: str = "sym", block_size: int = BLOCK_SIZE) -> int:
-    """Number of symbol blocks so that each block holds about ``block_size`` symbols."""
+# Fewest symbols per block when blocks are added only to fill idle cores.
+MIN_BLOCK_SIZE = 16
+
+
+def block_count(symbols: DataFrame, sym: str = "sym", block_size: int = BLOCK_SIZE,
+                fill_cores: bool = False) -> int:
+    """Number of symbol blocks for the pairwise operators.
+
+    Blocks hold at most ``block_size`` symbols. With ``fill_cores``, blocks
+    are added until the block pairs can keep every core busy, as long as a
+    block keeps at least ``MIN_BLOCK_SIZE`` symbols (each extra block copies
+    every row once more, so this pays only for compute-heavy kernels).
+    """
     k = symbols.select(sym).distinct().count()
-    return max(1, math.ceil(k / block_size))
+    blocks = max(1, math.ceil(k / block_size))
+    if fill_cores:
+        cores = symbols.sparkSession.sparkContext.defaultParallelism
+        by_cores = 1
+        while by_cores * (by_cores + 1) // 2 < cores:
+            by_cores += 1
+        blocks = max(blocks, min(by_cores, k // MIN_BLOCK_SIZE))
+    return blocks
 
 
 def symbol_block(sym: Column, blocks: int) -> Column:
@@ -247,7 +265,7 @@ def pair_correlations(bars: DataFrame, value: str, group: str | Sequence[str] |
         F.sum(F.col("xc") * F.col("xc")).alias("q"),
         F.first("mu").alias("mu"),
         F.first("sd_lit").alias("sd_lit"))
-    nb = blocks or block_count(per_symbol)
+    nb = blocks or block_count(per_symbol, fill_cores=True)
     daily = daily.withColumn("_b", symbol_block(F.col("sym"), nb)).withColumn(
         "_d", F.unix_date(F.col(date)))
     spread = _replicate_to_block_pairs(daily, nb).select(
@@ -257,6 +275,10 @@ def pair_correlations(bars: DataFrame, value: str, group: str | Sequence[str] |
         + [T.StructField("sym1", T.StringType()), T.StructField("sym2", T.StringType()),
            T.StructField("n_shared", T.LongType()), T.StructField("pcc", T.DoubleType()),
            T.StructField("pcc_literal", T.DoubleType()), T.StructField("lit_nan", T.BooleanType())])
+    # One partition per block pair, fixed so that adaptive coalescing cannot
+    # fold the kernel tasks together; the grouping reuses this partitioning.
+    pairs_of_blocks = nb * (nb + 1) // 2
+    spread = spread.repartition(pairs_of_blocks, "_bi", "_bj")
     out = spread.groupBy(*groups, "_bi", "_bj").applyInPandas(_pair_kernel(groups), schema)
     literal = F.when(F.col("lit_nan"), F.lit(float("nan"))).otherwise(F.col("pcc_literal"))
     return out.select(*groups, "sym1", "sym2", "n_shared", "pcc", literal.alias("pcc_literal"))

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from tickframe.session import checkpoint_root
 
-# Rank error of the quantile sketch used to narrow exact order statistics,
-# as Spark's percentile_approx accuracy (relative error = 1 / accuracy).
+# Accuracy of the quantile sketch that narrows exact order statistics, as
+# Spark's percentile_approx accuracy (rank error <= m / accuracy). The exact
+# step then ranks about 6 / accuracy of a key's values around each target.
+BAND_ACCURACY = 1000
+# Accuracy of the approximate median and IQR (rank error <= m / 10000).
 SKETCH_ACCURACY = 10000
 
 
@@ -151,7 +154,7 @@ def _floor_position(m: Column, num: int, den: int) -> Column:
 
 def exact_positions(bars: DataFrame, value: str, targets: dict[str, tuple[int, int]],
                     key: str | Sequence[str] = "sym",
-                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                    accuracy: int = BAND_ACCURACY) -> DataFrame:
     """Exact order statistics by position, without sorting a whole key.
 
     For each target ``name -> (num, den)`` returns s[floor(m * num / den)],

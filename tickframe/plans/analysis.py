@@ -11,6 +11,7 @@ parts), replacing an earlier output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -106,7 +107,8 @@ def write_report(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
     return kept
 
 
-def analyze_lines(lines: DataFrame, output_dir: str, literal: bool = False) -> DataFrame:
+def analyze_lines(lines: DataFrame, output_dir: str, literal: bool = False,
+                  parallel_reports: int = 7) -> DataFrame:
     """Load quote-file lines once and write all fourteen reports into ``output_dir``.
 
     Invalid lines are stored with their reason under ``output_dir/_load``.
@@ -115,8 +117,12 @@ def analyze_lines(lines: DataFrame, output_dir: str, literal: bool = False) -> D
     valid, _ = load_quote_files_to(lines, f"{output_dir.rstrip('/')}/_load")
     bars = valid.select("sym", "trade_date", "close", "volume").persist(StorageLevel.MEMORY_AND_DISK)
     built = build_reports(bars, literal)
-    written = [write_report(built[name], output_dir, name).select(F.lit(name).alias("report"), "line_no", "line")
-               for name in REPORT_ORDER]
+    # The reports are independent jobs over the same cached bars: submitting
+    # them together lets the scheduler fill the cluster with all of them.
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        done = dict(zip(REPORT_ORDER, pool.map(lambda name: write_report(built[name], output_dir, name),
+                                               REPORT_ORDER)))
+    written = [done[name].select(F.lit(name).alias("report"), "line_no", "line") for name in REPORT_ORDER]
     return reduce(DataFrame.unionByName, written)
 
 

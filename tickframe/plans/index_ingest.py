@@ -56,8 +56,12 @@ def source_manifest(index_instruments: DataFrame, market_table: DataFrame, as_of
 
 
 def write_index_store(rows: DataFrame, store: str) -> None:
-    """Write rows partitioned by index, replacing only the partitions present in ``rows``."""
-    (rows.select(*STORE_COLUMNS).repartition("index_sym")
+    """Write rows partitioned by index, replacing only the partitions present in ``rows``.
+
+    The rebalance hint groups each index's rows into few files while letting
+    adaptive execution split an index too large for one task.
+    """
+    (rows.select(*STORE_COLUMNS).hint("rebalance", "index_sym")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("index_sym").parquet(store))
 

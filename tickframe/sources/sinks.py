@@ -64,17 +64,23 @@ MERGED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                               T.StructField("line", T.StringType())])
 
 
-def merge_files(lines: DataFrame, substring: str, path: str, files: int = 1) -> DataFrame:
+# Lines per output file of a compaction: few files, none too large for one task.
+LINES_PER_COMPACT_FILE = 5_000_000
+
+
+def merge_files(lines: DataFrame, substring: str, path: str, files: int | None = None) -> DataFrame:
     """Compact the lines of every file whose path contains ``substring`` into a few files.
 
     The empty substring selects every file. The output is a JSON-lines text
-    dataset of ``files`` files; each record keeps its source file and line
-    number, and each file's lines stay in order. Returns the dataset read back.
+    dataset of ``files`` files (by default one per LINES_PER_COMPACT_FILE
+    selected lines); each record keeps its source file and line number, and
+    files and lines stay in order across the parts. Returns the dataset read back.
     """
     spark = lines.sparkSession
     selected = lines.where(F.col("file_name").contains(substring)) if substring else lines
-    (selected.select("file_name", "line_no", "line")
-     .repartitionByRange(files, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    selected = selected.select("file_name", "line_no", "line")
+    n = files or max(1, -(-selected.count() // LINES_PER_COMPACT_FILE))
+    (selected.repartitionByRange(n, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
      .write.mode("overwrite").json(path))
     return spark.read.schema(MERGED_SCHEMA).json(path)
 
@@ -99,15 +105,15 @@ def write_compressed(lines: DataFrame, path: str, codec: str = "gzip") -> DataFr
 def store_files_by_folder(lines: DataFrame, root: str) -> str:
     """Store each source file's lines, in order, as one text file under its date folder.
 
-    The layout is ``root/folder=<yyyy-MM-dd>/name=<file>/part-*``: all lines of
-    one source file go to one task, which writes exactly one file for it.
+    The layout is ``root/folder=<yyyy-MM-dd>/file=<escaped file name>/part-*``:
+    all lines of one source file go to one task, which writes exactly one
+    file for it; the full name keeps files with equal base names apart.
     """
     date = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)
-    base = F.regexp_extract("file_name", r"([^/]+)$", 1)
-    (lines.select(date.alias("folder"), base.alias("name"), "file_name", "line_no", "line")
-     .repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("folder", "name", "line")
-     .write.mode("overwrite").option("lineSep", "\n").partitionBy("folder", "name").text(root))
+    (lines.select(date.alias("folder"), F.col("file_name").alias("file"), "line_no", "line")
+     .repartition("file").sortWithinPartitions("file", "line_no")
+     .select("folder", "file", "line")
+     .write.mode("overwrite").option("lineSep", "\n").partitionBy("folder", "file").text(root))
     return root
 
 
