@@ -94,6 +94,21 @@ def ingest(spark: SparkSession, fetches: DataFrame, lines: DataFrame, root: str,
     return read_index_store(spark, store)
 
 
+def download_and_ingest(spark: SparkSession, manifest: DataFrame, root: str,
+                        instrument_table: DataFrame | None = None, namespace: str | None = None,
+                        timeout: float = 30.0) -> DataFrame:
+    """Fetch every manifest URL on the executors, then run the ingest on what came back.
+
+    Each run keeps its download log and lines under ``root/downloads/<run>``;
+    an index whose download fails in this run keeps its stored partition.
+    """
+    from tickframe.sources.downloads import download
+
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    fetches, lines = download(manifest, f"{root}/downloads/{run}", timeout)
+    return ingest(spark, fetches, lines, root, instrument_table, namespace)
+
+
 def namespace_for(root: str) -> str:
     """A catalog namespace private to one store."""
     return "tf_" + hashlib.sha1(root.encode()).hexdigest()[:12]
