@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.session import checkpoint_root
+
 # Symbols per block in the pairwise kernels. Two blocks of dense
 # (date x symbol) float arrays are held by one task: 256 symbols over a
 # century of trading days is about 50 MB per array.
@@ -131,6 +133,9 @@ def pair_stats(bars: DataFrame, value: str = "close", blocks: int | None = None)
     the output is spread over ``blocks^2`` tasks.
     """
     stats = symbol_moments(bars, value).select("sym", "mean", "sd")
+    if blocks is None:
+        checkpoint_root(bars.sparkSession)
+        stats = stats.checkpoint(eager=True)
     nb = blocks or block_count(stats)
     stats = stats.withColumn("_b", symbol_block(F.col("sym"), nb))
     other = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
@@ -149,129 +154,154 @@ def pair_stats(bars: DataFrame, value: str = "close", blocks: int | None = None)
 _EPS = np.finfo(np.float64).eps
 
 
-def _pair_kernel(groups: list[str]):
+def _block_pairs(pdf: pd.DataFrame, bi: int, bj: int) -> pd.DataFrame | None:
+    """Pair sums and correlations between two symbol blocks of one metric.
+
+    ``pdf`` holds per-(symbol, date) rows: count ``c``, centred sum ``s`` and
+    sum of squares ``q``, with the symbol's mean ``mu`` and literal deviation
+    ``sd_lit``.
+    """
+    syms = pdf[["sym", "_b", "mu", "sd_lit"]].drop_duplicates("sym").sort_values("sym")
+    side_a = syms[syms["_b"] == bi]
+    side_b = side_a if bi == bj else syms[syms["_b"] == bj]
+    if side_a.empty or side_b.empty:
+        return None
+    dates, date_idx = np.unique(pdf["_d"].to_numpy(), return_inverse=True)
+    nd = len(dates)
+
+    def dense(side: pd.DataFrame):
+        pos = {sym: i for i, sym in enumerate(side["sym"])}
+        sel = pdf["sym"].isin(pos)
+        rows = date_idx[sel.to_numpy()]
+        cols = pdf.loc[sel, "sym"].map(pos).to_numpy()
+        arrays = []
+        for name in ("c", "s", "q"):
+            a = np.zeros((nd, len(pos)))
+            a[rows, cols] = pdf.loc[sel, name].to_numpy(dtype=np.float64)
+            arrays.append(a)
+        return arrays
+
+    ca, sa, qa = dense(side_a)
+    cb, sb, qb = (ca, sa, qa) if bi == bj else dense(side_b)
+    m = ca.T @ cb
+    names_a = side_a["sym"].to_numpy(dtype=object)
+    names_b = side_b["sym"].to_numpy(dtype=object)
+    ia, ib = np.nonzero(m > 0)
+    if bi == bj:
+        keep = names_a[ia] < names_b[ib]
+        ia, ib = ia[keep], ib[keep]
+    if len(ia) == 0:
+        return None
+    mm = m[ia, ib]
+    sx = (sa.T @ cb)[ia, ib]
+    sy = (ca.T @ sb)[ia, ib]
+    sxy = (sa.T @ sb)[ia, ib]
+    qx = (qa.T @ cb)[ia, ib]
+    qy = (ca.T @ qb)[ia, ib]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        vx = qx - sx ** 2 / mm
+        vy = qy - sy ** 2 / mm
+        cov = sxy - sx * sy / mm
+        # A side that is constant over the shared dates has zero spread;
+        # values within rounding of zero are treated as exactly zero.
+        tol = 8.0 * _EPS * (mm + 8.0)
+        flat = (vx <= tol * qx) | (vy <= tol * qy)
+        pcc = np.where(flat, np.nan, np.clip(cov / np.sqrt(vx * vy), -1.0, 1.0))
+
+        mu_a = side_a["mu"].to_numpy(dtype=np.float64)[ia]
+        mu_b = side_b["mu"].to_numpy(dtype=np.float64)[ib]
+        sd_a = side_a["sd_lit"].to_numpy(dtype=np.float64)[ia]
+        sd_b = side_b["sd_lit"].to_numpy(dtype=np.float64)[ib]
+        denom = sd_a * sd_b * mm
+        # As written originally: sum of (x - mean1) * (y - sd2) over the
+        # pairs, over sd1 * sd2 * m, with x and y centred on their means.
+        lit_ab = (sxy + (mu_b - sd_b) * sx) / denom
+        lit_ba = (sxy + (mu_a - sd_a) * sy) / denom
+
+    a_first = names_a[ia] < names_b[ib]
+    literal = np.where(a_first, lit_ab, lit_ba)
+    # Arrow turns pandas NaN into null, so the literal NaN is carried as a flag.
+    return pd.DataFrame({
+        "sym1": np.where(a_first, names_a[ia], names_b[ib]),
+        "sym2": np.where(a_first, names_b[ib], names_a[ia]),
+        "n_shared": np.rint(mm).astype("int64"),
+        "pcc": pcc,
+        "pcc_literal": literal,
+        "lit_nan": np.isnan(literal),
+    })
+
+
+def _pair_kernel(groups: list[str], metrics: list[str]):
     """Build the per-block-pair function for ``applyInPandas``."""
+    columns = ["metric", *groups, "sym1", "sym2", "n_shared", "pcc", "pcc_literal", "lit_nan"]
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({**{g: pd.Series([], dtype=object) for g in groups},
-                              "sym1": pd.Series([], dtype=object), "sym2": pd.Series([], dtype=object),
-                              "n_shared": pd.Series([], dtype="int64"),
-                              "pcc": pd.Series([], dtype="float64"),
-                              "pcc_literal": pd.Series([], dtype="float64"),
-                              "lit_nan": pd.Series([], dtype=bool)})
+        empty = pd.DataFrame({c: pd.Series([], dtype=object) for c in columns})
         if pdf.empty:
             return empty
-        gvals = {g: pdf[g].iloc[0] for g in groups}
         bi, bj = int(pdf["_bi"].iloc[0]), int(pdf["_bj"].iloc[0])
-        syms = pdf[["sym", "_b", "mu", "sd_lit"]].drop_duplicates("sym").sort_values("sym")
-        side_a = syms[syms["_b"] == bi]
-        side_b = side_a if bi == bj else syms[syms["_b"] == bj]
-        if side_a.empty or side_b.empty:
-            return empty
-        dates, date_idx = np.unique(pdf["_d"].to_numpy(), return_inverse=True)
-        nd = len(dates)
-
-        def dense(side: pd.DataFrame):
-            pos = {s: i for i, s in enumerate(side["sym"])}
-            sel = pdf["sym"].isin(pos)
-            rows = date_idx[sel.to_numpy()]
-            cols = pdf.loc[sel, "sym"].map(pos).to_numpy()
-            c = np.zeros((nd, len(pos)))
-            s = np.zeros((nd, len(pos)))
-            q = np.zeros((nd, len(pos)))
-            c[rows, cols] = pdf.loc[sel, "c"].to_numpy(dtype=np.float64)
-            s[rows, cols] = pdf.loc[sel, "s"].to_numpy(dtype=np.float64)
-            q[rows, cols] = pdf.loc[sel, "q"].to_numpy(dtype=np.float64)
-            return c, s, q
-
-        ca, sa, qa = dense(side_a)
-        cb, sb, qb = (ca, sa, qa) if bi == bj else dense(side_b)
-        m = ca.T @ cb
-        sx = sa.T @ cb
-        sy = ca.T @ sb
-        sxy = sa.T @ sb
-        qx = qa.T @ cb
-        qy = ca.T @ qb
-
-        names_a = side_a["sym"].to_numpy(dtype=object)
-        names_b = side_b["sym"].to_numpy(dtype=object)
-        ia, ib = np.nonzero(m > 0)
-        if bi == bj:
-            keep = names_a[ia] < names_b[ib]
-            ia, ib = ia[keep], ib[keep]
-        if len(ia) == 0:
+        parts = []
+        for i, metric in enumerate(metrics):
+            one = pdf[pdf[f"c{i}"] > 0]
+            one = one.rename(columns={f"c{i}": "c", f"s{i}": "s", f"q{i}": "q", f"mu{i}": "mu",
+                                      f"sd{i}": "sd_lit"})
+            out = _block_pairs(one, bi, bj) if not one.empty else None
+            if out is not None:
+                out.insert(0, "metric", metric)
+                for g in groups:
+                    out.insert(1, g, pdf[g].iloc[0])
+                parts.append(out)
+        if not parts:
             return empty
-        mm = m[ia, ib]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            vx = qx[ia, ib] - sx[ia, ib] ** 2 / mm
-            vy = qy[ia, ib] - sy[ia, ib] ** 2 / mm
-            cov = sxy[ia, ib] - sx[ia, ib] * sy[ia, ib] / mm
-            # A side that is constant over the shared dates has zero spread;
-            # values within rounding of zero are treated as exactly zero.
-            tol = 8.0 * _EPS * (mm + 8.0)
-            flat = (vx <= tol * qx[ia, ib]) | (vy <= tol * qy[ia, ib])
-            pcc = np.clip(cov / np.sqrt(vx * vy), -1.0, 1.0)
-            pcc = np.where(flat, np.nan, pcc)
-
-            mu_a = side_a["mu"].to_numpy(dtype=np.float64)[ia]
-            mu_b = side_b["mu"].to_numpy(dtype=np.float64)[ib]
-            sd_a = side_a["sd_lit"].to_numpy(dtype=np.float64)[ia]
-            sd_b = side_b["sd_lit"].to_numpy(dtype=np.float64)[ib]
-            denom = sd_a * sd_b * mm
-            # As written originally: sum of (x - mean1) * (y - sd2) over the
-            # pairs, over sd1 * sd2 * m, with x and y centred on their means.
-            lit_ab = (sxy[ia, ib] + (mu_b - sd_b) * sx[ia, ib]) / denom
-            lit_ba = (sxy[ia, ib] + (mu_a - sd_a) * sy[ia, ib]) / denom
-
-        a_first = names_a[ia] < names_b[ib]
-        literal = np.where(a_first, lit_ab, lit_ba)
-        # Arrow turns pandas NaN into null, so NaN is carried as a flag.
-        out = pd.DataFrame({
-            "sym1": np.where(a_first, names_a[ia], names_b[ib]),
-            "sym2": np.where(a_first, names_b[ib], names_a[ia]),
-            "n_shared": np.rint(mm).astype("int64"),
-            "pcc": pcc,
-            "pcc_literal": literal,
-            "lit_nan": np.isnan(literal),
-        })
-        for g in groups:
-            out.insert(0, g, gvals[g])
-        return out[[*groups, "sym1", "sym2", "n_shared", "pcc", "pcc_literal", "lit_nan"]]
+        return pd.concat(parts, ignore_index=True)[columns]
 
     return kernel
 
 
-def pair_correlations(bars: DataFrame, value: str, group: str | Sequence[str] | None = None,
+def pair_correlations(bars: DataFrame, values: str | Sequence[str], group: str | Sequence[str] | None = None,
                       date: str = "trade_date", blocks: int | None = None) -> DataFrame:
     """Pearson correlation (and the original defective variant) for every symbol pair.
 
-    Pairs are formed from rows with equal ``group`` columns and equal date;
-    repeated dates multiply. Returns ``group..., sym1, sym2, n_shared, pcc,
-    pcc_literal`` for ``sym1 < sym2`` with at least one shared date.
+    Several value columns are handled in one pass. For each value, pairs are
+    formed from rows with a non-null value, equal ``group`` columns and equal
+    date; repeated dates multiply. Returns ``metric, group..., sym1, sym2,
+    n_shared, pcc, pcc_literal`` for ``sym1 < sym2`` with at least one shared
+    date, where ``metric`` names the value column.
 
     ``pcc`` is null when either side is constant over the shared dates.
     ``pcc_literal`` uses each symbol's whole-series mean and its deviation
     sqrt(var_pop - 1): sum((x - mean1) * (y - sd2)) / (sd1 * sd2 * m).
     """
     groups = _keys(group)
-    x = F.col(value).cast("double")
-    rows = bars.where(x.isNotNull()).select(*groups, "sym", date, x.alias("x"))
-    per_symbol = rows.groupBy(*groups, "sym").agg(
-        F.avg("x").alias("mu"), F.sqrt(F.var_pop("x") - F.lit(1.0)).alias("sd_lit"))
-    centred = rows.join(per_symbol, [*groups, "sym"]).withColumn("xc", F.col("x") - F.col("mu"))
-    daily = centred.groupBy(*groups, "sym", date).agg(
-        F.count(F.lit(1)).cast("double").alias("c"),
-        F.sum("xc").alias("s"),
-        F.sum(F.col("xc") * F.col("xc")).alias("q"),
-        F.first("mu").alias("mu"),
-        F.first("sd_lit").alias("sd_lit"))
+    metrics = [values] if isinstance(values, str) else list(values)
+    xs = [F.col(v).cast("double").alias(f"x{i}") for i, v in enumerate(metrics)]
+    rows = (bars.select(*groups, "sym", date, *xs)
+            .where(F.coalesce(*[F.col(f"x{i}") for i in range(len(metrics))]).isNotNull()))
+    moments = []
+    for i in range(len(metrics)):
+        moments += [F.avg(f"x{i}").alias(f"mu{i}"), F.sqrt(F.var_pop(f"x{i}") - F.lit(1.0)).alias(f"sd{i}")]
+    per_symbol = rows.groupBy(*groups, "sym").agg(*moments)
+    if blocks is None:
+        # One row per symbol: stored once, it serves both the block count and
+        # the centring join without another pass over the rows.
+        checkpoint_root(bars.sparkSession)
+        per_symbol = per_symbol.checkpoint(eager=True)
+    sums = []
+    for i in range(len(metrics)):
+        xc = F.col(f"x{i}") - F.col(f"mu{i}")
+        sums += [F.count(f"x{i}").cast("double").alias(f"c{i}"),
+                 F.coalesce(F.sum(xc), F.lit(0.0)).alias(f"s{i}"),
+                 F.coalesce(F.sum(xc * xc), F.lit(0.0)).alias(f"q{i}"),
+                 F.first(f"mu{i}").alias(f"mu{i}"), F.first(f"sd{i}").alias(f"sd{i}")]
+    daily = rows.join(per_symbol, [*groups, "sym"]).groupBy(*groups, "sym", date).agg(*sums)
     nb = blocks or block_count(per_symbol, fill_cores=True)
     daily = daily.withColumn("_b", symbol_block(F.col("sym"), nb)).withColumn(
         "_d", F.unix_date(F.col(date)))
-    spread = _replicate_to_block_pairs(daily, nb).select(
-        *groups, "sym", "_d", "c", "s", "q", "mu", "sd_lit", "_b", "_bi", "_bj")
+    spread = _replicate_to_block_pairs(daily, nb).drop(date)
+    types = {f.name: f.dataType for f in bars.schema.fields}
     schema = T.StructType(
-        [T.StructField(g, dict((f.name, f.dataType) for f in bars.schema.fields)[g]) for g in groups]
+        [T.StructField("metric", T.StringType())]
+        + [T.StructField(g, types[g]) for g in groups]
         + [T.StructField("sym1", T.StringType()), T.StructField("sym2", T.StringType()),
            T.StructField("n_shared", T.LongType()), T.StructField("pcc", T.DoubleType()),
            T.StructField("pcc_literal", T.DoubleType()), T.StructField("lit_nan", T.BooleanType())])
@@ -279,15 +309,22 @@ def pair_correlations(bars: DataFrame, value: str, group: str | Sequence[str] |
     # fold the kernel tasks together; the grouping reuses this partitioning.
     pairs_of_blocks = nb * (nb + 1) // 2
     spread = spread.repartition(pairs_of_blocks, "_bi", "_bj")
-    out = spread.groupBy(*groups, "_bi", "_bj").applyInPandas(_pair_kernel(groups), schema)
+    out = spread.groupBy(*groups, "_bi", "_bj").applyInPandas(_pair_kernel(groups, metrics), schema)
     literal = F.when(F.col("lit_nan"), F.lit(float("nan"))).otherwise(F.col("pcc_literal"))
-    return out.select(*groups, "sym1", "sym2", "n_shared", "pcc", literal.alias("pcc_literal"))
+    return out.select("metric", *groups, "sym1", "sym2", "n_shared", "pcc", literal.alias("pcc_literal"))
 
 
 def correlation(bars: DataFrame, value: str, literal: bool = False,
                 group: str | Sequence[str] | None = None, date: str = "trade_date") -> DataFrame:
-    """``(group..., sym1, sym2, n_shared, pcc)`` in the chosen mode."""
+    """``(group..., sym1, sym2, n_shared, pcc)`` of one value column in the chosen mode."""
+    groups = _keys(group)
+    return select_correlation(pair_correlations(bars, value, groups, date), value, literal, groups)
+
+
+def select_correlation(pairs_out: DataFrame, value: str, literal: bool = False,
+                       group: str | Sequence[str] | None = None) -> DataFrame:
+    """One metric and mode of a ``pair_correlations`` result."""
     groups = _keys(group)
-    out = pair_correlations(bars, value, groups, date)
     pcc = F.col("pcc_literal") if literal else F.col("pcc")
-    return out.select(*groups, "sym1", "sym2", "n_shared", pcc.alias("pcc"))
+    return (pairs_out.where(F.col("metric") == value)
+            .select(*groups, "sym1", "sym2", "n_shared", pcc.alias("pcc")))

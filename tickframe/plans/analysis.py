@@ -68,9 +68,15 @@ def _kurtosis_from(m: DataFrame, metric: str, literal: bool) -> DataFrame:
     return m.where(F.col(f"m_{metric}") > 0).select("sym", kurt.alias("kurtosis"))
 
 
-def build_reports(bars: DataFrame, literal: bool = False) -> dict[str, DataFrame]:
-    """All fourteen reports of ``bars`` (sym, trade_date, close, volume) as line tables."""
+def build_reports(bars: DataFrame, literal: bool = False,
+                  correlations: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All fourteen reports of ``bars`` (sym, trade_date, close, volume) as line tables.
+
+    ``correlations`` may pass in a ``pair_correlations`` result of close and
+    volume computed (and cached) by the caller.
+    """
     m = moments(bars)
+    both = correlations if correlations is not None else pairs.pair_correlations(bars, ["close", "volume"])
     out = {
         reports.SUMMARY_FILE: reports.summary_report(m),
         reports.PRICE_MEDIAN_FILE: reports.price_median_report(stats.median_iqr(bars, "close")),
@@ -83,9 +89,9 @@ def build_reports(bars: DataFrame, literal: bool = False) -> dict[str, DataFrame
         reports.VOLUME_HISTOGRAM_FILE: reports.histogram_report(
             stats.histogram(bars, "volume"), reports.VOLUME_HISTOGRAM_HEADER),
         reports.PRICE_PCC_FILE: reports.correlation_matrix_report(
-            pairs.correlation(bars, "close", literal=literal)),
+            pairs.select_correlation(both, "close", literal)),
         reports.VOLUME_PCC_FILE: reports.correlation_matrix_report(
-            pairs.correlation(bars, "volume", literal=literal)),
+            pairs.select_correlation(both, "volume", literal)),
         reports.PRICE_KURTOSIS_FILE: reports.kurtosis_report(_kurtosis_from(m, "price", literal)),
         reports.VOLUME_KURTOSIS_FILE: reports.kurtosis_report(_kurtosis_from(m, "volume", literal)),
         reports.PRICE_MOVING_AVERAGE_FILE: reports.moving_average_report(
@@ -116,12 +122,16 @@ def analyze_lines(lines: DataFrame, output_dir: str, literal: bool = False,
     """
     valid, _ = load_quote_files_to(lines, f"{output_dir.rstrip('/')}/_load")
     bars = valid.select("sym", "trade_date", "close", "volume").persist(StorageLevel.MEMORY_AND_DISK)
-    built = build_reports(bars, literal)
+    # Both correlation matrices come from one pass of the pair kernel.
+    both = pairs.pair_correlations(bars, ["close", "volume"]).persist(StorageLevel.MEMORY_AND_DISK)
+    built = build_reports(bars, literal, both)
     # The reports are independent jobs over the same cached bars: submitting
     # them together lets the scheduler fill the cluster with all of them.
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
         done = dict(zip(REPORT_ORDER, pool.map(lambda name: write_report(built[name], output_dir, name),
                                                REPORT_ORDER)))
+    both.unpersist()
+    bars.unpersist()
     written = [done[name].select(F.lit(name).alias("report"), "line_no", "line") for name in REPORT_ORDER]
     return reduce(DataFrame.unionByName, written)
 
