@@ -110,3 +110,24 @@ def index_quotes(index_rows: DataFrame) -> DataFrame:
 def canonical_quotes(merged: DataFrame, index_quote_rows: DataFrame) -> DataFrame:
     """Current stock and fund bars followed by the index series, one schema."""
     return merged.select(*QUOTE_COLUMNS).unionByName(index_quote_rows.select(*QUOTE_COLUMNS))
+
+
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """Roll daily bars up to one bar per symbol and calendar month.
+
+    open is the first non-null open of the month by date, close the last
+    non-null close, high and low the extremes, volume the sum, n_days the
+    number of daily rows. One aggregation, combined on the map side.
+    """
+    month = F.trunc("trade_date", "month")
+
+    def dated(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.col("trade_date"))
+
+    return bars.groupBy("sym", month.alias("month")).agg(
+        F.min_by("open", dated("open")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", dated("close")).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("n_days"))

@@ -365,3 +365,67 @@ WHERE m > 0
 RUN_SQL_SQL = """
 SELECT market_code, COUNT(*) AS n_rows, COUNT(close) AS n_close FROM daily_bars GROUP BY market_code
 """
+
+
+# -- Return and rollup jobs over the current bar versions ----------------------
+
+def _current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickframe.operators.bars import latest_bars
+    return latest_bars(daily_bars(spark, data_dir))
+
+
+def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and month: first open, high, low, last close, total volume, days."""
+    from tickframe.operators.bars import monthly_bars as rollup
+    return rollup(_current_bars(spark, data_dir))
+
+
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day: simple return of the current close against the previous day's."""
+    return series.simple_returns(_current_bars(spark, data_dir), "close")
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of daily returns for every symbol pair, aligned on date."""
+    returns = series.simple_returns(_current_bars(spark, data_dir), "close")
+    return pairs.correlation(returns, "ret")
+
+
+_CURRENT_BARS_CTE = """
+cur AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sym, trade_date ORDER BY received_at DESC,
+          feed DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST,
+          high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST,
+          market_code DESC NULLS LAST) AS rn FROM daily_bars) WHERE rn = 1)
+"""
+
+MONTHLY_BARS_SQL = f"""
+WITH {_CURRENT_BARS_CTE}
+SELECT sym, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+       arg_min(open, trade_date) FILTER (WHERE open IS NOT NULL) AS open, MAX(high) AS high, MIN(low) AS low,
+       arg_max(close, trade_date) FILTER (WHERE close IS NOT NULL) AS close, SUM(volume) AS volume,
+       COUNT(*) AS n_days
+FROM cur GROUP BY 1, 2
+"""
+
+_RETURNS_CTE = f"""{_CURRENT_BARS_CTE},
+r AS (SELECT sym, trade_date, close, LAG(close) OVER (PARTITION BY sym ORDER BY trade_date, close) AS prev_close
+      FROM cur WHERE close IS NOT NULL),
+ret AS (SELECT sym, trade_date, close, prev_close,
+               CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS ret
+        FROM r WHERE prev_close IS NOT NULL)
+"""
+
+DAILY_RETURNS_SQL = f"""
+WITH {_RETURNS_CTE}
+SELECT * FROM ret
+"""
+
+RETURN_CORRELATION_SQL = f"""
+WITH {_RETURNS_CTE},
+v AS (SELECT sym, trade_date, ret AS x FROM ret WHERE ret IS NOT NULL)
+SELECT a.sym AS sym1, b.sym AS sym2, COUNT(*) AS n_shared,
+       CASE WHEN VAR_POP(a.x) = 0 OR VAR_POP(b.x) = 0 THEN NULL
+            ELSE GREATEST(-1.0, LEAST(1.0, COVAR_POP(a.x, b.x) / SQRT(VAR_POP(a.x) * VAR_POP(b.x)))) END AS pcc
+FROM v a JOIN v b ON a.trade_date = b.trade_date AND a.sym < b.sym
+GROUP BY a.sym, b.sym
+"""
