@@ -57,3 +57,14 @@ def test_nulls_are_skipped(spark):
 def test_symbol_case_and_blanks_are_distinct(spark):
     df = spark.createDataFrame([("AB.X", D, 1.0, 1), ("ab.x", D, 2.0, 2), ("AB.X ", D, 3.0, 3)], SCHEMA)
     assert stats.summary_stats(df).count() == 3
+
+
+def test_many_copies_of_one_bar_are_numbered_as_a_run(spark):
+    rows = [("HOT", day(0), 2.0, 1)] * 3001 + [("HOT", day(1), 5.0, 1), ("HOT", day(1), 8.0, 1)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    blocks = series.block_average(df, "close").orderBy("block").collect()
+    assert len(blocks) == 1001
+    assert all(b["average"] == 2.0 and b["trade_date"] == day(0) for b in blocks[:1000])
+    assert blocks[1000]["average"] == 5.0 and blocks[1000]["trade_date"] == day(1)
+    sliding = {r["seq"]: r["average"] for r in series.sliding_average(df, "close").collect()}
+    assert len(sliding) == 3001 and sliding[3003] == 5.0 and sliding[3002] == 3.0

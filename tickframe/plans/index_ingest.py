@@ -249,7 +249,7 @@ def export_quote_lines(quotes: DataFrame) -> DataFrame:
               plain_number(F.col("close")), F.col("volume").cast("string"), plain_number(F.col("adj_close"))]
     line = F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
     body = rows.select("sym", "trade_date", line.alias("line"))
-    numbered = sequence_numbers(body, ["sym"], [F.col("trade_date"), F.col("line")], F.year("trade_date"))
+    numbered = sequence_numbers(body, ["sym"], ["trade_date", "line"], F.year("trade_date"))
     per_symbol = body.groupBy("sym").agg(F.count(F.lit(1)).alias("_k"))
     prior = Window.orderBy("sym").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_symbol.select("sym", F.coalesce(F.sum("_k").over(prior), F.lit(0)).alias("_off"))
