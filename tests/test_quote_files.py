@@ -83,3 +83,20 @@ def test_project_metrics_is_lenient(spark):
 def test_empty_input_gives_no_rows(spark):
     empty = spark.createDataFrame([], "file_name string, line_no int, line string")
     assert quote_files.load_quote_lines(empty).count() == 0
+
+
+def test_raw_delivered_files_read_line_by_line(spark, scratch):
+    import os
+
+    from tickframe.plans.analysis import read_delivered_files
+
+    folder = os.path.join(scratch, "2026-11-02")
+    os.makedirs(folder)
+    # Made-up delivery with a carriage return on one line and a trailing newline.
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write("Sym,Date,Open,High,Low,Close,Volume,Adjusted\nAAA.X,2026-11-02,1,2,0.5,1.5,100,1.5\r\n\nZZ\n")
+    rows = sorted((r["line_no"], r["line"]) for r in read_delivered_files(spark, scratch).collect())
+    assert rows == [(1, "Sym,Date,Open,High,Low,Close,Volume,Adjusted"),
+                    (2, "AAA.X,2026-11-02,1,2,0.5,1.5,100,1.5\r"), (3, ""), (4, "ZZ")]
+    loaded = quote_files.load_quote_lines(read_delivered_files(spark, scratch)).collect()
+    assert len(loaded) == 1 and loaded[0]["close"] == 1.5

@@ -401,3 +401,28 @@ daily_bars AS (SELECT sym, trade_date, close, volume FROM loaded)
 
 ANALYZE_QUOTES_SQL = _analysis_sql(_DEFAULT_REPORTS)
 ANALYZE_QUOTES_LITERAL_SQL = _analysis_sql(_LITERAL_REPORTS)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``spark-submit -m tickframe.plans.analysis -i INPUT -o OUTPUT [--literal] [--raw]``.
+
+    INPUT is a stored quote-file line table (Parquet with file_name, line_no,
+    line) or, with ``--raw``, a folder of delivered CSV files.
+    """
+    import argparse
+
+    from tickframe.session import build_session
+
+    parser = argparse.ArgumentParser(description="Write the fourteen quote statistics reports.")
+    parser.add_argument("-i", "--input", required=True)
+    parser.add_argument("-o", "--output", required=True)
+    parser.add_argument("--literal", action="store_true", help="use the original defective formulas")
+    parser.add_argument("--raw", action="store_true", help="INPUT is a folder of raw quote files")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="tickframe-analysis")
+    result = analyze(spark, args.input, args.output, args.literal, "raw" if args.raw else "lines")
+    result.groupBy("report").count().orderBy("report").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

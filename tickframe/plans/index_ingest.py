@@ -418,3 +418,35 @@ SELECT CAST(1 AS BIGINT) AS line_no, 'Sym,Date,Open,High,Low,Close,Volume,Adjust
 UNION ALL
 SELECT ROW_NUMBER() OVER (ORDER BY sym, trade_date, line) + 1, line FROM l
 """
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``spark-submit -m tickframe.plans.index_ingest --data DIR --root STORE --namespace NS``.
+
+    DIR holds the download log (index_fetches) and lines (index_file_lines)
+    and the instruments table; with ``--download`` the indices of the
+    instruments table are fetched first from their market URLs as of today.
+    """
+    import argparse
+
+    from tickframe.session import build_session
+
+    parser = argparse.ArgumentParser(description="Ingest index histories into a partitioned store.")
+    parser.add_argument("--data", required=True)
+    parser.add_argument("--root", required=True)
+    parser.add_argument("--namespace", required=True)
+    parser.add_argument("--download", action="store_true")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="tickframe-index-ingest")
+    inst = instruments(spark, args.data)
+    if args.download:
+        manifest = source_manifest(inst, markets(spark, args.data), dt.date.today())
+        rows = download_and_ingest(spark, manifest, args.root, inst, args.namespace)
+    else:
+        rows = ingest(spark, index_fetches(spark, args.data), index_file_lines(spark, args.data), args.root,
+                      inst, args.namespace)
+    rows.groupBy("index_sym").count().orderBy("index_sym").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
