@@ -137,11 +137,11 @@ def analyze_lines(lines: DataFrame, output_dir: str, literal: bool = False,
 
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw quote files under ``folder`` as (file_name, line_no, line) rows.
+    """Raw quote files anywhere under ``folder`` as (file_name, line_no, line) rows.
 
     Each file is read whole and split on newlines, so line numbers are exact.
     """
-    files = spark.read.option("wholetext", "true").text(folder).select(
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     body = F.regexp_replace("value", "\n$", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("i", "line")).select(
