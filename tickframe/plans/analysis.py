@@ -141,7 +141,7 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Each file is read whole and split on newlines, so line numbers are exact.
     """
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder).select(
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     body = F.regexp_replace("value", "\n$", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("i", "line")).select(
