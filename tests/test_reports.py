@@ -61,3 +61,14 @@ def test_moving_average_report_numbers_lines_across_symbols(spark):
     lines = reports.moving_average_report(block_average(example_bars(spark), "close")).orderBy("line_no").collect()
     assert [r["line_no"] for r in lines] == list(range(1, 8))
     assert lines[1]["line"] == " AAA\t2015-01-03\t11.33"
+
+
+def test_analysis_of_empty_input_gives_headers_only(spark, scratch):
+    from tickframe.plans.analysis import REPORT_ORDER, analyze_lines
+
+    empty = spark.createDataFrame([], "file_name string, line_no int, line string")
+    out = analyze_lines(empty, scratch).collect()
+    assert sorted(r["report"] for r in out) == sorted(REPORT_ORDER)
+    assert all(r["line_no"] == 1 for r in out)
+    matrix = [r["line"] for r in out if r["report"] == reports.PRICE_PCC_FILE]
+    assert matrix == ["     \t"]

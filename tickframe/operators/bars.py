@@ -59,10 +59,15 @@ def validate_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
                         F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule")))
 
 
+def utc_instant(day: Column, hour: int = 0, minute: int = 0, second: float = 0.0) -> Column:
+    """The instant of a wall-clock time in UTC on ``day``, whatever the session time zone."""
+    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(hour), F.lit(minute),
+                            F.lit(second).cast("decimal(8,6)"), F.lit("UTC"))
+
+
 def file_delivery_time(file_name: Column) -> Column:
     """A file row counts as delivered at the last microsecond of its folder date (UTC)."""
-    day = folder_date(file_name)
-    return (F.to_timestamp(F.date_add(day, 1)) - F.expr("INTERVAL 1 MICROSECOND"))
+    return utc_instant(folder_date(file_name), 23, 59, 59.999999)
 
 
 def merge_versions(bars: DataFrame, file_bars: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tickframe.operators.bars import utc_instant
 from tickframe.streaming.batches import BARS_SCHEMA, landing_stream
 
 LATE_AFTER_DAYS = 5
@@ -32,8 +33,8 @@ LATE_SCHEMA = "sym STRING, market_code STRING, trade_date DATE, received_at TIME
 
 
 def cutoff(trade_date: Column) -> Column:
-    """The first instant at which a bar of ``trade_date`` counts as late."""
-    return F.to_timestamp(F.date_add(trade_date, LATE_AFTER_DAYS))
+    """The first instant at which a bar of ``trade_date`` counts as late: 00:00 UTC, 5 days on."""
+    return utc_instant(F.date_add(trade_date, LATE_AFTER_DAYS))
 
 
 def _cutoff_millis(day: dt.date) -> int:
