@@ -106,3 +106,16 @@ def test_manifest_urls(spark):
     assert got["^CC"]["url"] is None
     assert got["^AA"]["path"] == "stockindex/idx_aa/idx_aa.csv"
     assert set(got) == {"^AA", "^BB", "^CC"}
+
+
+def test_read_index_folder(spark, scratch):
+    import os
+
+    from tickframe.sources.index_files import read_index_folder
+
+    os.makedirs(os.path.join(scratch, "idx_aa"))
+    # Made-up stored index file with a header and a Windows line end.
+    with open(os.path.join(scratch, "idx_aa", "idx_aa.csv"), "w", newline="") as f:
+        f.write("Date,Open,High,Low,Close,Volume,Adj Close\r\n2025-12-31,1,2,0.5,1.5,100.0,1.5\r\n\n")
+    rows = read_index_folder(spark, scratch).collect()
+    assert [(r["report_date"], r["close"], r["volume"]) for r in rows] == [("2025-12-31", 1.5, 100.0)]

@@ -48,3 +48,10 @@ def test_file_inventory_counts_bytes(spark, scratch):
     got = {r["folder"]: (r["n_files"], r["n_bytes"]) for r in sinks.file_inventory(spark, f"{scratch}/store").collect()}
     first = len("Sym,Date") + 1 + len("A,2026-11-02\r") + 1 + len("é,x".encode()) + 1
     assert got == {"2026-11-02": (2, first), "2026-12-01": (1, 2)}
+
+
+def test_append_csv_creates_then_appends(spark, scratch):
+    df = spark.createDataFrame([(1, "é")], "a int, b string")
+    sinks.append_rows(df, f"{scratch}/csv", fmt="csv")
+    sinks.append_rows(df, f"{scratch}/csv", fmt="csv")
+    assert spark.read.schema("a int, b string").csv(f"{scratch}/csv").count() == 2

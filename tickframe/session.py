@@ -8,7 +8,6 @@ fresh temporary folder, so tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,16 +82,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tickframe-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

@@ -107,3 +107,16 @@ def index_rows(fetches: DataFrame, lines: DataFrame, which: str = "latest") -> D
     body = drop_index_header(lines.join(chosen, "fetch_id"))
     return (body.where(F.col("line") != F.lit(""))
             .select("index_sym", *parse_index_fields()))
+
+
+def read_index_folder(spark, folder: str) -> DataFrame:
+    """Typed index rows from a folder of stored index CSV files (headerless or not).
+
+    Every file under ``folder`` is read line by line; a first line whose
+    first field is ``Date`` and empty lines are skipped, and fields bind by
+    position as in ``read_index``. ``source`` is the file the row came from.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+             .select(F.col("_metadata.file_path").alias("source"), F.regexp_replace("value", r"\r$", "").alias("line")))
+    keep = (F.col("line") != F.lit("")) & (first_field(F.col("line")) != F.lit(INDEX_HEADER_TOKEN))
+    return lines.where(keep).select("source", *parse_index_fields())

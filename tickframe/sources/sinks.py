@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.session import work_dir
-
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -85,9 +83,16 @@ def merge_files(lines: DataFrame, substring: str, path: str, files: int | None =
     return spark.read.schema(MERGED_SCHEMA).json(path)
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    """Append rows to a Parquet dataset, creating it when missing; existing rows are untouched."""
-    rows.write.mode("append").parquet(path)
+def append_rows(rows: DataFrame, path: str, fmt: str = "parquet", encoding: str = "UTF-8") -> None:
+    """Append rows to a dataset, creating it when missing; existing rows are untouched.
+
+    ``fmt`` is any file format Spark writes (Parquet by default; ``csv``
+    writes delimited text in ``encoding``).
+    """
+    writer = rows.write.mode("append").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("encoding", encoding)
+    writer.save(path)
 
 
 def write_compressed(lines: DataFrame, path: str, codec: str = "gzip") -> DataFrame:
@@ -124,8 +129,3 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     folder = F.regexp_extract("path", r"folder=([^/]+)/", 1)
     return (files.groupBy(folder.alias("folder"))
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").cast("bigint").alias("n_bytes")))
-
-
-def scratch(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the shared work root."""
-    return work_dir(spark, name)

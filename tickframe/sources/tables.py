@@ -48,9 +48,3 @@ def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "markets")
-
-
-def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None:
-    """Register stored tables as temporary views under their own names."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
