@@ -213,7 +213,7 @@ def _block_pairs(pdf: pd.DataFrame, bi: int, bj: int) -> pd.DataFrame | None:
         sd_a = side_a["sd_lit"].to_numpy(dtype=np.float64)[ia]
         sd_b = side_b["sd_lit"].to_numpy(dtype=np.float64)[ib]
         denom = sd_a * sd_b * mm
-        # As written originally: sum of (x - mean1) * (y - sd2) over the
+        # Legacy report formula: sum of (x - mean1) * (y - sd2) over the
         # pairs, over sd1 * sd2 * m, with x and y centred on their means.
         lit_ab = (sxy + (mu_b - sd_b) * sx) / denom
         lit_ba = (sxy + (mu_a - sd_a) * sy) / denom
@@ -260,7 +260,7 @@ def _pair_kernel(groups: list[str], metrics: list[str]):
 
 def pair_correlations(bars: DataFrame, values: str | Sequence[str], group: str | Sequence[str] | None = None,
                       date: str = "trade_date", blocks: int | None = None) -> DataFrame:
-    """Pearson correlation (and the original defective variant) for every symbol pair.
+    """Pearson correlation (and the legacy report variant) for every symbol pair.
 
     Several value columns are handled in one pass. For each value, pairs are
     formed from rows with a non-null value, equal ``group`` columns and equal

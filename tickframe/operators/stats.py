@@ -56,7 +56,7 @@ def variance_sd(bars: DataFrame, key: str | Sequence[str] = "sym", price: str =
 
     The default is the sample variance (divisor m - 1, null below two
     values). ``literal=True`` gives the population variance minus one, the
-    formula of the original analysis script, whose square root is NaN when
+    legacy report formula, whose square root is NaN when
     the variance is below one.
     """
     keys = _keys(key)

@@ -162,7 +162,7 @@ def analyze_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_quotes_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen reports with the original variance, correlation and kurtosis formulas."""
+    """The fourteen reports with the legacy variance, correlation and kurtosis formulas."""
     return analyze_lines(quote_file_lines(spark, data_dir), work_dir(spark, "analysis-literal"), literal=True)
 
 
@@ -416,7 +416,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write the fourteen quote statistics reports.")
     parser.add_argument("-i", "--input", required=True)
     parser.add_argument("-o", "--output", required=True)
-    parser.add_argument("--literal", action="store_true", help="use the original defective formulas")
+    parser.add_argument("--literal", action="store_true", help="use the legacy report formulas")
     parser.add_argument("--raw", action="store_true", help="INPUT is a folder of raw quote files")
     args = parser.parse_args(argv)
     spark = build_session(app_name="tickframe-analysis")

@@ -59,7 +59,7 @@ def variance_sd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variance_sd_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: the original formula, population variance minus one, and its root."""
+    """Per symbol: the legacy report variance, population variance minus one, and its root."""
     return stats.variance_sd(_bars(spark, data_dir, "close", "volume"), literal=True)
 
 
@@ -84,12 +84,12 @@ def kurtosis_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kurtosis_price_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: kurtosis of close with the original defective deviation."""
+    """Per symbol: kurtosis of close against the legacy report deviation sqrt(var_pop - 1)."""
     return stats.kurtosis(_bars(spark, data_dir, "close"), "close", literal=True)
 
 
 def kurtosis_volume_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: kurtosis of volume with the original defective deviation."""
+    """Per symbol: kurtosis of volume against the legacy report deviation sqrt(var_pop - 1)."""
     return stats.kurtosis(_bars(spark, data_dir, "volume"), "volume", literal=True)
 
 
@@ -144,12 +144,12 @@ def correlation_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_price_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original defective close correlation for every symbol pair."""
+    """The legacy report correlation of closes for every symbol pair."""
     return pairs.correlation(_bars(spark, data_dir, "trade_date", "close"), "close", literal=True)
 
 
 def correlation_volume_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original defective volume correlation for every symbol pair."""
+    """The legacy report correlation of volumes for every symbol pair."""
     return pairs.correlation(_bars(spark, data_dir, "trade_date", "volume"), "volume", literal=True)
 
 
