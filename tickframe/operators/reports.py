@@ -2,9 +2,10 @@
 
 Each report is a DataFrame ``(line_no, line)``: line 1 is the header, then
 one line per symbol (or symbol and bucket, or symbol and block) sorted by
-symbol in code-point order. Lines are built with JVM string functions; the
-only per-report ordering step ranks the report's *keys* (one row per symbol
-or per matrix row), never the input bars.
+symbol in code-point order. Lines are built with JVM string functions. Only
+tables bounded by the number of symbols are ordered as a whole; the block
+average reports, which grow with the input, number lines within each symbol
+and offset them by per-symbol counts.
 """
 
 from __future__ import annotations
@@ -49,11 +50,29 @@ def _with_header(spark: SparkSession, header: str, body: DataFrame) -> DataFrame
     return head.unionByName(body.select(F.col("line_no").cast("int"), "line"))
 
 
+def number_lines(body: DataFrame, key: str, within: list[str]) -> DataFrame:
+    """Add ``line_no`` (from 2, after the header) in order of ``key``, then ``within``.
+
+    Lines are numbered within each key; each key is offset by the line counts
+    of the keys before it, a running sum over a table with one row per key.
+    So the only ordering of the whole report is over its keys (symbols).
+    """
+    per_key = body.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+    prior = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_key.select(key, F.coalesce(F.sum("_k").over(prior), F.lit(0)).alias("_off"))
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*within)) if within else F.lit(1)
+    return (body.join(offsets, key)
+            .withColumn("line_no", F.col("_off") + rank + 1)
+            .drop("_off"))
+
+
 def keyed_lines(stats: DataFrame, header: str, line: Column, order: list[str]) -> DataFrame:
     """Header plus one line per row of ``stats``, numbered in ``order``.
 
-    ``stats`` has one row per report key (symbol, or symbol and bucket), so
-    the ranking window runs over the keys of the report, not over bars.
+    ``stats`` has one row per report key (symbol, or symbol and bucket), a
+    table bounded by the symbol count times a constant; the report is one
+    file written by one task, so one ranking window over it costs nothing
+    extra.
     """
     w = Window.orderBy(*order)
     body = stats.select(line.alias("line"), (F.row_number().over(w) + 1).alias("line_no"))
@@ -105,19 +124,11 @@ def kurtosis_report(kurtosis: DataFrame) -> DataFrame:
 
 
 def moving_average_report(blocks: DataFrame) -> DataFrame:
-    """Header plus one line per (sym, block), numbered without a global sort of blocks.
-
-    A symbol's lines start after all lines of earlier symbols: the offset is a
-    running sum over a table with one row per symbol.
-    """
-    per_symbol = blocks.groupBy("sym").agg(F.max("block").alias("_k"))
-    prior = Window.orderBy("sym").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_symbol.select("sym", F.coalesce(F.sum("_k").over(prior), F.lit(0)).alias("_off"))
+    """Header plus one line per (sym, block); line numbers come from per-symbol offsets."""
     line = tab_join(text(F.col("sym"), 4), text(F.date_format("trade_date", "yyyy-MM-dd"), 10),
                     fixed(F.col("average")))
-    body = blocks.join(offsets, "sym").select(
-        (F.col("_off") + F.col("block") + 1).alias("line_no"), line.alias("line"))
-    return _with_header(blocks.sparkSession, MOVING_AVERAGE_HEADER, body)
+    body = blocks.select("sym", "block", line.alias("line"))
+    return _with_header(blocks.sparkSession, MOVING_AVERAGE_HEADER, number_lines(body, "sym", ["block"]))
 
 
 def correlation_matrix_report(pairs: DataFrame) -> DataFrame:
