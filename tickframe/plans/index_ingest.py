@@ -121,8 +121,14 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def fetch_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every successful download with index and request time."""
+    """Lines of every successful download with index and request time.
+
+    Attempts without data (an error status or a time-out) are recorded with
+    their status in a fetch log instead of failing the job.
+    """
     fetches, lines = _inputs(spark, data_dir)
+    index_files.failed_fetches(fetches).write.mode("overwrite").parquet(
+        f"{work_dir(spark, 'fetch-log')}/fetch_log")
     return index_files.fetch_sources(fetches, lines)
 
 
