@@ -404,7 +404,7 @@ ANALYZE_QUOTES_LITERAL_SQL = _analysis_sql(_LITERAL_REPORTS)
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``spark-submit -m tickframe.plans.analysis -i INPUT -o OUTPUT [--literal] [--raw]``.
+    """Command line: ``python -m tickframe.plans.analysis -i INPUT -o OUTPUT [--literal] [--raw]``.
 
     INPUT is a stored quote-file line table (Parquet with file_name, line_no,
     line) or, with ``--raw``, a folder of delivered CSV files.

@@ -427,7 +427,7 @@ SELECT ROW_NUMBER() OVER (ORDER BY sym, trade_date, line) + 1, line FROM l
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``spark-submit -m tickframe.plans.index_ingest --data DIR --root STORE --namespace NS``.
+    """Command line: ``python -m tickframe.plans.index_ingest --data DIR --root STORE --namespace NS``.
 
     DIR holds the download log (index_fetches) and lines (index_file_lines)
     and the instruments table; with ``--download`` the indices of the
