@@ -81,12 +81,18 @@ def start(spark: SparkSession, landing: str, root: str, max_files: int | None =
     return queries
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def open_days(spark: SparkSession, root: str) -> DataFrame:
     """Market-days still accumulating on-time bars, from the stream's state store."""
-    try:
-        state = spark.read.format("statestore").load(f"{root}/_checkpoints/closed")
-    except Exception:
+    checkpoint = f"{root}/_checkpoints/closed"
+    if not _exists(spark, f"{checkpoint}/state"):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
+    state = spark.read.format("statestore").load(checkpoint)
     return state.select(F.col("key.market_code").alias("market_code"),
                         F.col("key.trade_date").alias("trade_date"),
                         F.col("value.groupState.n").cast("bigint").alias("n_bars"),
