@@ -44,9 +44,17 @@ def write_single_text_file(lines: DataFrame, path: str, order: str = "line_no")
     return path
 
 
+# Lines per part of a report written as several ordered parts.
+LINES_PER_PART = 2_000_000
+
+
 def write_text_parts(lines: DataFrame, path: str, order: str = "line_no", parts: int | None = None) -> str:
-    """Write ``line`` as a folder of ordered parts: part i holds a line_no range before part i+1."""
-    n = parts or lines.sparkSession.sparkContext.defaultParallelism
+    """Write ``line`` as a folder of ordered parts: part i holds a line_no range before part i+1.
+
+    By default there is one part per LINES_PER_PART lines (count ``lines``
+    first, so pass a cached frame).
+    """
+    n = parts or max(1, -(-lines.count() // LINES_PER_PART))
     (lines.repartitionByRange(n, order).sortWithinPartitions(order).select("line")
      .write.mode("overwrite").option("lineSep", "\n").text(path))
     return path
