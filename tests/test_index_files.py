@@ -1,7 +1,7 @@
 import datetime as dt
 
 from tickframe.plans import index_ingest
-from tickframe.plans.catalog import run_sql, show_tables
+from tickframe.plans.catalog import limit_rows, run_sql, scan_table, show_tables
 from tickframe.sources import index_files
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -83,6 +83,9 @@ def test_ingest_is_repeatable_and_keeps_failed_index(spark, scratch):
     names = sorted(r["table_name"] for r in show_tables(spark, "tf_test_ingest").collect())
     assert names == ["idx_aa", "idx_bb"]
     assert spark.table("TF_TEST_INGEST.IDX_AA").count() == 3
+    assert limit_rows(spark, "IDX_AA", 2, "tf_test_ingest").count() == 2
+    assert limit_rows(spark, "idx_aa", 100, "tf_test_ingest").count() == 3
+    assert scan_table(spark, "IDX_BB", "tf_test_ingest").count() == 1
 
 
 def test_run_sql_returns_last_statement(spark):
