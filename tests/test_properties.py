@@ -68,3 +68,18 @@ def test_exact_positions_match_sorting_for_many_sizes(spark):
     for n in range(1, 60):
         s = sorted(x for sym, x in rows if sym == f"S{n}")
         assert got[f"S{n}"] == (s[n // 2], s[(3 * n) // 4] - s[n // 4])
+
+
+def test_exact_positions_when_the_sketch_is_approximate(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    big = rng.integers(0, 40000, size=60000).astype(float) / 4.0
+    skewed = np.concatenate([np.full(30000, 5.0), rng.normal(100.0, 30.0, size=30000).round(2)])
+    rows = [("BIG", float(x)) for x in big] + [("SKEW", float(x)) for x in skewed]
+    df = spark.createDataFrame(rows, "sym string, close double").repartition(6)
+    got = {r["sym"]: (r["median"], r["iqr"]) for r in stats.median_iqr(df, "close").collect()}
+    for sym, values in (("BIG", big), ("SKEW", skewed)):
+        s = np.sort(values)
+        m = len(s)
+        assert got[sym] == (s[m // 2], s[(3 * m) // 4] - s[m // 4])
