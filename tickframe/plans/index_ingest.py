@@ -197,13 +197,14 @@ def show_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_table(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The registered table of the smallest index symbol, named in upper case."""
     namespace, _ = _registered(spark, data_dir)
-    fetches = index_fetches(spark, data_dir)
-    chosen = index_files.chosen_fetches(fetches, "latest").select("index_sym")
-    names = (instruments(spark, data_dir).join(chosen, F.col("sym") == F.col("index_sym"))
-             .select("index_sym", catalog.index_table_name(F.col("ticker")).alias("t"))
+    registered = [t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary]
+    names = (instruments(spark, data_dir)
+             .select(F.col("sym").alias("index_sym"), catalog.index_table_name(F.col("ticker")).alias("table_name"))
+             .where(F.col("table_name").isin(registered))
              .orderBy("index_sym").limit(1).collect())
-    return namespace, names[0]["t"].upper()
+    return namespace, names[0]["table_name"].upper()
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
