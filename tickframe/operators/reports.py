@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.formatting import fixed, integer, tab_join, text
+from tickframe.session import checkpoint_root
 
 # Report file names of the analysis job.
 SUMMARY_FILE = "count_min_max_mean.txt"
@@ -138,6 +139,10 @@ def correlation_matrix_report(pairs: DataFrame) -> DataFrame:
     symbol, so a line's length grows with k; cells are assembled per matrix
     row from a grid of (row, column) positions left-joined to the pairs.
     """
+    # The pairs feed the axis, the grid and the header; store them once so the
+    # correlation behind them is computed once.
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.select("sym1", "sym2", "pcc").checkpoint(eager=True)
     axis_syms = pairs.select(F.col("sym1").alias("sym")).union(pairs.select(F.col("sym2").alias("sym"))).distinct()
     axis = axis_syms.select("sym", F.row_number().over(Window.orderBy("sym")).alias("i"),
                             F.count(F.lit(1)).over(Window.partitionBy()).alias("k"))
