@@ -24,3 +24,21 @@ def test_download_then_ingest(spark, scratch):
     got = sorted((r["index_sym"], r["report_date"], r["close"], r["volume"]) for r in rows.collect())
     assert got == [("^AA", "2025-12-30", 1.25, 90.0), ("^AA", "2025-12-31", 1.5, 100.0),
                    ("^BB", "2025-12-31", 3.5, 300.0)]
+
+
+def test_download_and_ingest_registers_tables(spark, scratch):
+    # Made-up index history served from a local file.
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    with open(os.path.join(src, "ee.csv"), "w") as f:
+        f.write("2025-12-31,3,4,2.5,3.5,300,3.5\n2025-12-30,3,4,2.5,3.25,200,3.25\n")
+    manifest = spark.createDataFrame([("^EE", f"file://{src}/ee.csv")], "index_sym string, url string")
+    instruments = spark.createDataFrame([("^EE", "EE")], "sym string, ticker string")
+    root = os.path.join(scratch, "store")
+    rows = index_ingest.download_and_ingest(spark, manifest, root, instruments, "tf_test_download")
+    assert rows.count() == 2
+    assert spark.table("tf_test_download.IDX_EE").count() == 2
+    # A second run whose download fails keeps the stored rows.
+    broken = spark.createDataFrame([("^EE", f"file://{src}/gone.csv")], "index_sym string, url string")
+    again = index_ingest.download_and_ingest(spark, broken, root, instruments, "tf_test_download")
+    assert again.count() == 2
