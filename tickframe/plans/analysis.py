@@ -68,14 +68,15 @@ def _kurtosis_from(m: DataFrame, metric: str, literal: bool) -> DataFrame:
     return m.where(F.col(f"m_{metric}") > 0).select("sym", kurt.alias("kurtosis"))
 
 
-def build_reports(bars: DataFrame, literal: bool = False,
-                  correlations: DataFrame | None = None) -> dict[str, DataFrame]:
+def build_reports(bars: DataFrame, literal: bool = False, correlations: DataFrame | None = None,
+                  moment_table: DataFrame | None = None) -> dict[str, DataFrame]:
     """All fourteen reports of ``bars`` (sym, trade_date, close, volume) as line tables.
 
-    ``correlations`` may pass in a ``pair_correlations`` result of close and
-    volume computed (and cached) by the caller.
+    ``correlations`` and ``moment_table`` may pass in a ``pair_correlations``
+    result of close and volume and a ``moments`` table computed (and cached)
+    by the caller.
     """
-    m = moments(bars)
+    m = moment_table if moment_table is not None else moments(bars)
     both = correlations if correlations is not None else pairs.pair_correlations(bars, ["close", "volume"])
     out = {
         reports.SUMMARY_FILE: reports.summary_report(m),
@@ -124,12 +125,15 @@ def analyze_lines(lines: DataFrame, output_dir: str, literal: bool = False,
     bars = valid.select("sym", "trade_date", "close", "volume").persist(StorageLevel.MEMORY_AND_DISK)
     # Both correlation matrices come from one pass of the pair kernel.
     both = pairs.pair_correlations(bars, ["close", "volume"]).persist(StorageLevel.MEMORY_AND_DISK)
-    built = build_reports(bars, literal, both)
+    # One row per symbol, shared by the summary, variance and kurtosis reports.
+    m = moments(bars).persist(StorageLevel.MEMORY_AND_DISK)
+    built = build_reports(bars, literal, both, m)
     # The reports are independent jobs over the same cached bars: submitting
     # them together lets the scheduler fill the cluster with all of them.
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
         done = dict(zip(REPORT_ORDER, pool.map(lambda name: write_report(built[name], output_dir, name),
                                                REPORT_ORDER)))
+    m.unpersist()
     both.unpersist()
     bars.unpersist()
     written = [done[name].select(F.lit(name).alias("report"), "line_no", "line") for name in REPORT_ORDER]
