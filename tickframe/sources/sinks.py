@@ -14,10 +14,9 @@ from pyspark.sql import types as T
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
+    """The Hadoop file system holding ``path``, and the path itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def write_single_text_file(lines: DataFrame, path: str, order: str = "line_no") -> str:
@@ -28,11 +27,11 @@ def write_single_text_file(lines: DataFrame, path: str, order: str = "line_no")
     moved into place.
     """
     spark = lines.sparkSession
-    fs, target, jvm = _hadoop_fs(spark, path)
+    fs, target = _hadoop_fs(spark, path)
     staging = f"{path}._staging"
     (lines.repartition(1).sortWithinPartitions(order).select("line")
      .write.mode("overwrite").option("lineSep", "\n").text(staging))
-    _, staging_path, _ = _hadoop_fs(spark, staging)
+    _, staging_path = _hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if fs.exists(target):
         fs.delete(target, True)
