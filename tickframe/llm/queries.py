@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm import decontaminate, jaccard_join, language_id, licences, mixing, quality
+from tickframe.llm import chat, decontaminate, jaccard_join, language_id, licences, mixing, quality, suffix_dedup, warc
+from tickframe.session import work_dir
 from tickframe.sources.tables import read_table
 
 
@@ -52,3 +53,41 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingles of each document, and the smallest document that near-duplicate links lead to."""
     return jaccard_join.near_duplicates(spark, read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    found = suffix_dedup.remove_repeats(spark, read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives, normalised, and read back through the offset index."""
+    folder = work_dir(spark, "page-archives")
+    warc.write_archives(spark, read_table(spark, data_dir, "pages"), f"{folder}/plain")
+    records = warc.read_records(warc.normalise(spark, f"{folder}/plain", folder))
+
+    def page(uri: str) -> Column:
+        return F.try_to_number(F.regexp_extract(uri, r"<urn:page:(-?\d+)>", 1), F.lit("S9999999999999999999")).cast("bigint")
+
+    return records.select(page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload"), "payload_length").cast("bigint").alias("payload_bytes"),
+                          F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
+                          "record_type", page("refers_to").alias("refers_to"))
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations of (conv_id, turn, role, text) formatted as threads, with digests of what reads back.
+
+    Turns follow their number, null last; equal numbers are ordered by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    messages = conversations.withColumn("node", F.row_number().over(order)) \
+        .select(F.col("conv_id").alias("tree"), "node", (F.col("node") - 1).alias("parent"), "role", "text", F.lit(0.0).alias("score"))
+    done = chat.format_branches(messages).select(F.col("tree").alias("conv_id"), chat.formatted().alias("formatted"), chat.learned().alias("learned"))
+    turns = done.withColumn("turns", chat.read_turns("formatted"))
+    written = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return turns.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
+                        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                        F.length("formatted").cast("bigint").alias("formatted_chars"))
