@@ -159,6 +159,5 @@ def _joined(spans):
 
 def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage is found, with the columns of ``docs``."""
-    marked = find_leaks(spark, docs.withColumnsRenamed({name: f"doc_{name}" for name in docs.columns}), benchmark,
-                        text="doc_text")
-    return marked.where(F.size("items") == 0).select(*[F.col(f"doc_{name}").alias(name) for name in docs.columns])
+    marked = find_leaks(spark, texts.set_apart(docs), benchmark, text="doc_text")
+    return texts.restored(marked.where(F.size("items") == 0), docs.columns)

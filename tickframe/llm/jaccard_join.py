@@ -273,3 +273,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", ke
     named = classes.join(least, "component").select("set_id", "n", "component_id")
     return sets.join(named, ["set_id", "n"], "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that with the smallest ``doc_id``.
+
+    Of rows repeated in id and text one stays. Rows without an id stay, as do
+    texts without shingles.
+    """
+    folder = work_dir(spark, "deduplicate")
+    near_duplicates(spark, docs).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    kept = docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = found.where("doc_id is not null and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(again)

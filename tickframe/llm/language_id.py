@@ -218,3 +218,9 @@ def identify(spark: SparkSession, docs: DataFrame, model: dict, text: str = "tex
         return [pa.array(names, pa.string()), pa.array(np.where(plain, share, 0.0))]
 
     return texts.add_columns(docs, "lang_pred string, score double", compute, text, keep)
+
+
+def in_known_language(spark: SparkSession, docs: DataFrame, model: dict, min_score: float = 0.5) -> DataFrame:
+    """The documents whose language is told with at least ``min_score``, with the columns of ``docs``."""
+    named = identify(spark, texts.set_apart(docs), model, "doc_text")
+    return texts.restored(named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)), docs.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm import chat, decontaminate, jaccard_join, language_id, licences, mixing, quality, suffix_dedup, warc
+from tickframe.llm import personal_data as personal_data_spans
 from tickframe.session import work_dir
 from tickframe.sources.tables import read_table
 
@@ -91,3 +92,16 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     return turns.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
                         F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                         F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the base kinds, and all spans."""
+    found = personal_data_spans.find(spark, read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data_spans.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

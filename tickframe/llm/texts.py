@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
@@ -173,3 +174,13 @@ def add_columns(docs: DataFrame, fields: str, compute: Callable[[pa.Array], list
             yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, compute(texts))], names=schema.names)
 
     return rows.mapInArrow(run, schema)
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``doc_`` before each column's name, so that no result takes the place of one."""
+    return docs.withColumnsRenamed({name: f"doc_{name}" for name in docs.columns})
+
+
+def restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that set_apart() renamed, under their own names."""
+    return rows.select(*[F.col(f"doc_{name}").alias(name) for name in columns])
