@@ -29,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
     written to the checkpoint folder.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.where("a is not null and b is not null")
+    edges = edges.where("a is not null and b is not null").distinct().checkpoint()
     alone = edges.where("a = b").select(F.col("a").alias("node")).distinct()
     down = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = _state(down)

@@ -2,8 +2,8 @@
 
 1. Each text becomes a set of shingle hashes. Texts with equal sets are one
    node from here on, however many copies there are.
-2. Two sets as similar as asked differ in few shingles. Dealt into one part
-   more than that number, by hash, at least one part is equal in both. Sets
+2. Two sets as similar as asked differ in few shingles. Dealt into more
+   parts than that, by hash, at least one part is equal in both. Sets
    that share such a part, directly or through others, form a block; sets in
    different blocks can't be linked.
 3. In a block, a tree over the sets holds in every node the OR of their token
@@ -34,7 +34,7 @@ PERCENT = 90
 #: Sizes of sets that are dealt into the same number of parts grow by this factor.
 CLASS_GROWTH = 1.5
 #: Text whose keys meet in one bucket, and shingles that are compared in one task.
-BUCKET_BYTES = 128 << 20
+BUCKET_BYTES = 64 << 20
 TASK_SHINGLES = 1 << 20
 
 BITMAP_WORDS = 64
@@ -60,22 +60,24 @@ def set_id(shingles: np.ndarray) -> int:
     return int(texts.mix(np.array([texts.mix(shingles).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
-def part_keys(shingles: np.ndarray, parts: int, seed: int, depth: int = 0) -> list[np.ndarray]:
-    """A key for each part of the set; equal parts have equal keys.
+def part_keys(shingles: np.ndarray, differing: int, seed: int, depth: int = 0) -> np.ndarray:
+    """Keys of the set's parts; two sets that differ in at most ``differing`` shingles share a key.
 
-    An empty part would match every other empty one. Two sets that both lack
-    it are dealt anew under its own seed, and match there instead.
+    There are more parts than can differ, with some to spare for parts that
+    are empty in both sets and have no key. A set with more empty parts than
+    that is also dealt anew, under another seed, as is every such partner.
     """
+    spare = 1 + differing // 64
+    parts = differing + 1 + spare
     part = texts.mix(shingles + np.uint64(seed)) % np.uint64(parts)
     sums, filled = np.zeros(parts, np.uint64), np.zeros(parts, bool)
     np.add.at(sums, part, texts.mix(shingles))
     filled[part] = True
     names = texts.mix(np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
-    keys = [texts.mix(sums + names)[filled | (depth == 4)]]
-    if depth < 4:
-        for empty in names[~filled].tolist():
-            keys += part_keys(shingles, parts, empty, depth + 1)
-    return keys
+    keys = texts.mix(sums + names)
+    if parts - filled.sum() <= spare:
+        return keys[filled]
+    return keys if depth == 8 else np.concatenate([keys[filled], part_keys(shingles, differing, int(names[0]), depth + 1)])
 
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
@@ -91,11 +93,8 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
 
 def _keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share one if they are similar enough."""
-    keys = []
-    for number, upper in size_classes(len(shingles), percent):
-        differing = (100 - percent) * 2 * upper // (100 + percent)
-        keys += part_keys(shingles, differing + 1, number * 0x51ED2701)
-    return np.concatenate(keys)
+    return np.concatenate([part_keys(shingles, (100 - percent) * 2 * upper // (100 + percent), number * 0x51ED2701)
+                           for number, upper in size_classes(len(shingles), percent)])
 
 
 def _shared_parts(docs: DataFrame, text: str, percent: int) -> DataFrame:
@@ -265,7 +264,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", ke
     _cells(distinct.join(blocks, "set_id"), percent).write.parquet(f"{folder}/tasks")
     tasks = spark.read.parquet(f"{folder}/tasks")
     bins = max(1, math.ceil((tasks.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
-    links = docs.join(tasks, "doc_id").select("text", "set_id", "task", "side", F.pmod("task", F.lit(bins)).alias("bucket"))
+    # Both sides grow with the corpus, so the plan is the same at every size.
+    links = docs.hint("merge").join(tasks, "doc_id").select("text", "set_id", "task", "side", F.pmod("task", F.lit(bins)).alias("bucket"))
     linked = components(buckets.meet(links, _compare(percent), "a bigint, b bigint"))
     classes = distinct.join(linked, distinct.set_id == linked.node, "left") \
         .select(distinct.set_id, "n", "doc_id", F.coalesce("component", distinct.set_id).alias("component"))
