@@ -8,12 +8,14 @@ buckets grows with the input, so that a bucket stays small.
 
 from __future__ import annotations
 
+import gc
 import math
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,3 +43,13 @@ def gather(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def meet(packed: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to all rows of each bucket together."""
     return packed.groupBy("bucket").applyInArrow(work, schema)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; it does so when the driver collects its garbage.
+
+    Events of the last job still refer to it for a moment.
+    """
+    gc.collect()
+    time.sleep(1)
+    spark.sparkContext._jvm.System.gc()

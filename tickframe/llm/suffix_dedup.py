@@ -106,14 +106,14 @@ def _run_names(docs: DataFrame, count: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(emit, "bucket bigint, anchors binary, names binary, keys binary")
 
 
-def _by_group(keys: np.ndarray, names: np.ndarray, groups: int, **flags: np.ndarray) -> pa.Table:
+def _by_group(groups: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """Answers packed for the document groups they go to."""
-    order = np.argsort(group := keys % groups, kind="stable")
-    ends = np.flatnonzero(np.append(np.diff(group[order]), 1)) + 1 if len(keys) else np.zeros(0, int)
-    parts = [order[first:last] for first, last in zip(np.append(0, ends[:-1]), ends, strict=True)] if len(keys) else []
-    packed = {"keys": keys, "names": names, **flags}
-    return pa.table({"group_id": pa.array([int(group[part[0]]) for part in parts], pa.int64())}
-                    | {name: pa.array([column[part].tobytes() for part in parts], pa.binary()) for name, column in packed.items()})
+    group = keys % groups
+    order = np.argsort(group, kind="stable")
+    numbers, first = np.unique(group[order], return_index=True)
+    parts = np.split(order, first[1:]) if len(numbers) else []
+    return pa.table({"group_id": pa.array(numbers, pa.int64())}
+                    | {name: pa.array([column[part].tobytes() for part in parts], pa.binary()) for name, column in {"keys": keys, **columns}.items()})
 
 
 def _earlier(names: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +145,7 @@ def _judge_runs(groups: int):
         several, n = np.unique(distinct, return_counts=True)
         open_run = ~earlier & np.isin(anchors, several[n > 1])
         told = earlier | open_run
-        return _by_group(keys[told], names[told], groups, earlier=earlier[told])
+        return _by_group(groups, keys[told], names=names[told], earlier=earlier[told])
 
     return work
 
@@ -160,76 +160,59 @@ def _lookup(table: pa.Table, columns: dict[str, type]) -> dict[int, tuple]:
             for key, a, b in zip(keys, first, np.append(first[1:], len(order)), strict=True)}
 
 
-def _union(spans: np.ndarray, length: int) -> np.ndarray:
-    """Maximal covered runs of bytes as rows (start, end)."""
-    edges = np.zeros(length + 1, np.int64)
-    np.add.at(edges, spans[:, 0], 1)
-    np.add.at(edges, spans[:, 1], -1)
-    inside = np.append(False, np.append(np.cumsum(edges[:-1]) > 0, False))
-    return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
-
+#: For a group of documents: keys, names of runs or of single strings, and whether an earlier document has them.
+ANSWERS = "group_id bigint, keys binary, names binary, earlier binary"
 
-ANSWERS = "group_id bigint, keys binary, names binary"
-MARKED = "row bigint, key bigint, spans binary, starts binary, names binary"
 
-
-def _mark(texts_table: pa.Table, answers: pa.Table) -> pa.Table:
-    """Spans that whole runs cover, and the starts and names of those that need a closer look."""
+def _covering(rows: pa.Table, answers: pa.Table):
+    """Key, bytes, runs and answers of each text of a group that has answers."""
     told = _lookup(answers, {"keys": np.int64, "names": np.uint64, "earlier": np.bool_})
-    rows = {name: [] for name in ("row", "key", "spans", "starts", "names")}
-    for batch in texts_table.to_batches():
-        numbers, keys = batch["row"].to_pylist(), batch["key"].to_pylist()
-        wanted = {row for row, key in enumerate(keys) if key in told}
+    for batch in rows.to_batches():
         for row, data in _texts_of(batch["text"]):
-            if row in wanted:
-                names, earlier = told[keys[row]]
-                runs = find_runs(data)
-                whole = np.isin(runs.name, names[earlier])
-                spans = _union(np.stack([runs.first[whole], runs.last[whole] + LENGTH], axis=1), len(data))
-                unclear = np.isin(runs.name, names[~earlier])
-                sizes = (runs.last - runs.first + 1)[unclear]
-                starts = np.repeat(runs.first[unclear] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                for name, value in zip(rows, (numbers[row], keys[row], spans.astype(np.int64).tobytes(),
-                                              starts.astype(np.int64).tobytes(), runs.starts[starts].tobytes()), strict=True):
-                    rows[name].append(value)
-    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(rows.items(), kinds, strict=True)})
-
-
-def _start_names(marked: DataFrame, count: int) -> DataFrame:
+            if (key := batch["key"][row].as_py()) in told:
+                yield key, data, find_runs(data), *told[key]
+
+
+def _open_starts(runs: Runs, names: np.ndarray) -> np.ndarray:
+    """All starts of the runs that have one of the names."""
+    chosen = np.isin(runs.name, names)
+    sizes = (runs.last - runs.first + 1)[chosen]
+    return np.repeat(runs.first[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _start_names(count: int):
     """Packed (name, document) of the starts that need a closer look."""
-    def emit(batches):
-        for batch in batches:
-            parts = [np.frombuffer(value, np.uint64) for value in batch.column(1).to_pylist()]
-            names, keys = np.concatenate(parts), np.repeat(batch.column(0).to_numpy(), [len(part) for part in parts])
-            for row in buckets.scatter(names, [names, keys], count):
-                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=["bucket", "names", "keys"])
+    def work(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        names, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for key, _, runs, known, earlier in _covering(rows, answers):
+            names.append(np.unique(runs.starts[_open_starts(runs, known[~earlier])]))
+            keys.append(np.full(len(names[-1]), key))
+        names = np.concatenate(names)
+        packed = list(zip(*buckets.scatter(names, [names, np.concatenate(keys)], count), strict=True)) or [(), (), ()]
+        return pa.table({name: pa.array(values, kind) for name, values, kind in zip(
+            ("bucket", "names", "keys"), packed, (pa.int64(), pa.binary(), pa.binary()), strict=True)})
 
-    return marked.where("octet_length(names) > 0").select("key", "names") \
-        .mapInArrow(emit, "bucket bigint, names binary, keys binary")
+    return work
 
 
 def _judge_starts(groups: int):
-    """Tell documents which strings an earlier one holds."""
+    """Tell documents which of their open strings an earlier one holds."""
     def work(table: pa.Table) -> pa.Table:
         names, keys = buckets.gather(table["names"], np.uint64), buckets.gather(table["keys"], np.int64)
         order, earlier = _earlier(names, keys)
-        return _by_group(keys[order][earlier], names[order][earlier], groups)
+        chosen = order[earlier]
+        return _by_group(groups, keys[chosen], names=names[chosen], earlier=np.ones(len(chosen), bool))
 
     return work
 
 
-def _spans(marked: pa.Table, answers: pa.Table) -> pa.Table:
-    """All covered spans of each document."""
-    told = _lookup(answers, {"keys": np.int64, "names": np.uint64})
-    result = []
-    for key, spans, starts, names in zip(*(marked[name].to_pylist() for name in ("key", "spans", "starts", "names")), strict=True):
-        spans, starts = np.frombuffer(spans, np.int64).reshape(-1, 2), np.frombuffer(starts, np.int64)
-        if key in told:
-            found = starts[np.isin(np.frombuffer(names, np.uint64), told[key][0])]
-            spans = np.concatenate([spans, np.stack([found, found + LENGTH], axis=1)])
-        result.append(_union(spans, int(spans.max(initial=0))).astype(np.int64).tobytes())
-    return pa.table({"key": marked["key"], "row": marked["row"], "spans": pa.array(result, pa.binary())})
+def _union(spans: np.ndarray, length: int) -> np.ndarray:
+    """Maximal covered runs of bytes as rows (start, end)."""
+    edges = np.zeros(length + 1, np.int64)
+    np.add.at(edges, np.minimum(spans[:, 0], length), 1)
+    np.add.at(edges, np.minimum(spans[:, 1], length), -1)
+    inside = np.append(False, np.append(np.cumsum(edges[:-1]) > 0, False))
+    return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
 FIELDS = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -244,23 +227,24 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", key
     in bytes of the whole UTF-8 text, end exclusive; ``kept`` has the other
     bytes. Strings are judged on the input, overlaps count, and matches never
     cross documents. Null and empty texts have no bytes. Rows with one key are
-    one document to the comparison and take nothing from each other; rows with
-    a null key come last, as one such document.
+    one document and take nothing from each other. Rows with a null key come last, as one such document.
     """
     folder = work_dir(spark, "suffix-dedup")
     rows = docs.select(docs[key].alias("doc_id"), F.coalesce(docs[key].cast("bigint"), F.lit(2**63 - 1)).alias("key"),
-                       F.coalesce(docs[text], F.lit("")).alias("text")).withColumn("row", F.xxhash64("key", "text"))
+                       F.coalesce(docs[text], F.lit("")).alias("text"))
     groups = buckets.n_buckets(rows, "text", GROUP_BYTES) | 1
     count = buckets.n_buckets(rows, "text", BUCKET_BYTES)
-    group = F.pmod("key", F.lit(groups)).alias("group_id")
+    grouped = rows.withColumn("group_id", F.pmod("key", F.lit(groups)))
+
+    def stored(answers: DataFrame, name: str) -> DataFrame:
+        answers.write.parquet(f"{folder}/{name}")
+        buckets.free_shuffles(spark)
+        return spark.read.schema(answers.schema).parquet(f"{folder}/{name}")
 
-    answers = buckets.meet(_run_names(rows, count), _judge_runs(groups), f"{ANSWERS}, earlier binary")
-    _met(rows.select(group, "row", "key", "text"), answers, _mark, MARKED).write.parquet(f"{folder}/marked")
-    marked = spark.read.parquet(f"{folder}/marked")
-    answers = buckets.meet(_start_names(marked, count), _judge_starts(groups), ANSWERS)
-    spans = _met(marked.select(group, *marked.columns), answers, _spans, "key bigint, row bigint, spans binary")
-    joined = rows.join(spans.dropDuplicates(["key", "row"]), ["key", "row"], "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_cut, f"doc_id {docs.schema[key].dataType.simpleString()}, {FIELDS}")
+    of_runs = stored(buckets.meet(_run_names(rows, count), _judge_runs(groups), ANSWERS), "runs")
+    open_names = _met(grouped.drop("doc_id"), of_runs, _start_names(count), "bucket bigint, names binary, keys binary")
+    of_starts = stored(buckets.meet(open_names, _judge_starts(groups), ANSWERS), "starts")
+    return _met(grouped, of_runs.unionByName(of_starts), _cut, f"doc_id {docs.schema[key].dataType.simpleString()}, {FIELDS}")
 
 
 def _met(left: DataFrame, right: DataFrame, work, schema: str) -> DataFrame:
@@ -268,15 +252,23 @@ def _met(left: DataFrame, right: DataFrame, work, schema: str) -> DataFrame:
     return left.groupBy("group_id").cogroup(right.groupBy("group_id")).applyInArrow(work, schema)
 
 
-def _cut(batches):
-    """Take the covered spans out of the texts."""
-    for batch in batches:
-        sizes, removed, kept = [], [], []
-        for text, spans in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            places = np.frombuffer(spans or b"", np.int64).reshape(-1, 2).tolist()
+def _cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """Take what earlier documents hold out of the group's texts."""
+    covered: dict[tuple, list] = {}
+    for key, data, runs, known, earlier in _covering(rows, answers):
+        gone = known[earlier]
+        whole = np.isin(runs.name, gone)
+        starts = _open_starts(runs, known[~earlier])
+        starts = starts[np.isin(runs.starts[starts], gone)]
+        spans = np.concatenate([np.stack([runs.first[whole], runs.last[whole] + LENGTH], axis=1), np.stack([starts, starts + LENGTH], axis=1)])
+        covered[key, len(data)] = _union(spans, len(data)).tolist()
+    sizes, removed, kept = [], [], []
+    for batch in rows.to_batches():
+        for key, text in zip(batch["key"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
+            places = covered.get((key, len(text)), [])
             edges = [0, *(edge for span in places for edge in span), len(text)]
             sizes.append(len(text))
             removed.append([{"start": start, "end": end} for start, end in places])
             kept.append(b"".join(text[first:last] for first, last in zip(edges[::2], edges[1::2], strict=True)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, _REMOVED),
-                                          pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
+    return pa.Table.from_arrays([rows["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, _REMOVED), pa.array(kept, pa.binary())],
+                                names=["doc_id", "n_bytes", "removed", "kept"])
