@@ -36,11 +36,15 @@ def plain_number(value: Column) -> Column:
     """A double in plain notation: the shortest decimal that reads back as the
     same double, never an exponent, at least one digit after the point.
 
-    The decimal cast keeps the shortest digits of the double; trailing zeros
-    of the fixed scale are then removed.
+    Spark prints large and small doubles with an exponent; the decimal point
+    of their digits is shifted by it. Infinities and NaN print as they are.
     """
-    digits = value.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(digits, r"0+$", "")
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(plain, value.cast("string")))
+    shown = value.cast("double").cast("string")
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)\z"
+    sign, whole, rest = (F.regexp_extract(shown, pattern, i) for i in (1, 2, 3))
+    digits = F.concat(whole, F.regexp_replace(rest, r"^0\z", ""))
+    point = F.regexp_extract(shown, pattern, 4).cast("int") + 1
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    large = F.when(F.length(digits) > point, F.concat(F.left(digits, point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))).otherwise(
+        F.concat(F.rpad(digits, point, "0"), F.lit(".0")))
+    return F.when(shown.rlike(pattern), F.concat(sign, F.when(point <= 0, small).otherwise(large))).otherwise(shown)

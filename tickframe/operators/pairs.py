@@ -151,7 +151,29 @@ def pair_stats(bars: DataFrame, value: str = "close", blocks: int | None = None)
 # Correlation by block Gram products
 # ---------------------------------------------------------------------------
 
-_EPS = np.finfo(np.float64).eps
+# Share of a sum of squares below which the spread left of it is too inexact.
+_CANCELLED = 1e-6
+
+
+def _shared_correlation(x: tuple, y: tuple) -> float:
+    """Correlation of two symbols' daily (count, sum, sum of squares), centred on their shared dates.
+
+    NaN if either is constant over these dates.
+    """
+    shared = (x[0] > 0) & (y[0] > 0)
+    pairs = (x[0] * y[0])[shared]
+    centred, spreads = [], []
+    for count, total, squares in (x, y):
+        daily = (total / np.maximum(count, 1))[shared]
+        within = np.maximum((squares / np.maximum(count, 1))[shared] - daily ** 2, 0.0)
+        within[count[shared] == 1] = 0.0
+        if np.ptp(daily) == 0 and not within.any():
+            return np.nan
+        daily = daily - daily[0]
+        daily -= (pairs * daily).sum() / pairs.sum()
+        centred.append(daily)
+        spreads.append((pairs * (daily ** 2 + within)).sum())
+    return float(np.clip((pairs * centred[0] * centred[1]).sum() / np.sqrt(spreads[0] * spreads[1]), -1.0, 1.0))
 
 
 def _block_pairs(pdf: pd.DataFrame, bi: int, bj: int) -> pd.DataFrame | None:
@@ -202,11 +224,12 @@ def _block_pairs(pdf: pd.DataFrame, bi: int, bj: int) -> pd.DataFrame | None:
         vx = qx - sx ** 2 / mm
         vy = qy - sy ** 2 / mm
         cov = sxy - sx * sy / mm
-        # A side that is constant over the shared dates has zero spread;
-        # values within rounding of zero are treated as exactly zero.
-        tol = 8.0 * _EPS * (mm + 8.0)
-        flat = (vx <= tol * qx) | (vy <= tol * qy)
-        pcc = np.where(flat, np.nan, np.clip(cov / np.sqrt(vx * vy), -1.0, 1.0))
+        pcc = np.clip(cov / np.sqrt(vx * vy), -1.0, 1.0)
+        # Where the shared dates lie far from a symbol's mean for their spread,
+        # the sums above cancel. Such pairs are centred on their shared dates.
+        for i in np.flatnonzero(~((vx > _CANCELLED * qx) & (vy > _CANCELLED * qy))):
+            a, b = ia[i], ib[i]
+            pcc[i] = _shared_correlation((ca[:, a], sa[:, a], qa[:, a]), (cb[:, b], sb[:, b], qb[:, b]))
 
         mu_a = side_a["mu"].to_numpy(dtype=np.float64)[ia]
         mu_b = side_b["mu"].to_numpy(dtype=np.float64)[ib]

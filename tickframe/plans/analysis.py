@@ -22,7 +22,7 @@ from tickframe.operators import pairs, reports, series, stats
 from tickframe.plans.quote_loads import load_quote_files_to
 from tickframe.sources import sinks
 from tickframe.sources.tables import daily_bars, quote_file_lines
-from tickframe.session import work_dir
+from tickframe.session import stored, work_dir
 
 REPORT_ORDER = [
     reports.SUMMARY_FILE, reports.PRICE_MEDIAN_FILE, reports.PRICE_MODE_FILE,
@@ -104,8 +104,8 @@ def build_reports(bars: DataFrame, literal: bool = False, correlations: DataFram
 
 
 def write_report(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Persist a report's lines, write them under ``output_dir/name``, return them."""
-    kept = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    """Store a report's lines, write them under ``output_dir/name``, return them."""
+    kept = stored(lines, "report-lines")
     target = f"{output_dir.rstrip('/')}/{name}"
     if name in MULTI_PART:
         sinks.write_text_parts(kept, target)
@@ -147,7 +147,7 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", "\n\\z", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("i", "line")).select(
         "file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line")
 

@@ -23,7 +23,7 @@ from tickframe.plans import catalog
 from tickframe.sources import index_files
 from tickframe.sources.index_files import INDEX_COLUMNS
 from tickframe.sources.tables import index_fetches, index_file_lines, instruments, markets
-from tickframe.session import work_dir
+from tickframe.session import stored, work_dir
 
 STORE_COLUMNS = ["index_sym", *INDEX_COLUMNS]
 # Constant query parameters of a dated index download URL.
@@ -268,10 +268,9 @@ def export_quote_lines(quotes: DataFrame) -> DataFrame:
 
 def export_quote_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested index series written as one multi-symbol quote CSV file."""
-    from pyspark import StorageLevel
     from tickframe.sources.sinks import write_single_text_file
 
-    lines = export_quote_lines(index_quotes(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = stored(export_quote_lines(index_quotes(spark, data_dir)), "quote-export-lines")
     write_single_text_file(lines, f"{work_dir(spark, 'quote-export')}/index_quotes.csv")
     return lines
 

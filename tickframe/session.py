@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (delivery cut-offs are defined
 # in UTC), adaptive execution for runtime join and skew decisions.
@@ -82,3 +82,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tickframe-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared root and read back, so nothing stays cached."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -117,6 +117,6 @@ def read_index_folder(spark, folder: str) -> DataFrame:
     position as in ``read_index``. ``source`` is the file the row came from.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
-             .select(F.col("_metadata.file_path").alias("source"), F.regexp_replace("value", r"\r$", "").alias("line")))
+             .select(F.col("_metadata.file_path").alias("source"), F.regexp_replace("value", r"\r\z", "").alias("line")))
     keep = (F.col("line") != F.lit("")) & (first_field(F.col("line")) != F.lit(INDEX_HEADER_TOKEN))
     return lines.where(keep).select("source", *parse_index_fields())

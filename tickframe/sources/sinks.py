@@ -111,7 +111,7 @@ def write_compressed(lines: DataFrame, path: str, codec: str = "gzip") -> DataFr
     lines.select("line").write.mode("overwrite").option("compression", codec) \
         .option("lineSep", "\n").text(path)
     back = read_text_lines(lines.sparkSession, path)
-    return back.select(F.regexp_replace("line", r"\r$", "").alias("line"))
+    return back.select(F.regexp_replace("line", r"\r\z", "").alias("line"))
 
 
 def store_files_by_folder(lines: DataFrame, root: str) -> str:
@@ -123,7 +123,7 @@ def store_files_by_folder(lines: DataFrame, root: str) -> str:
     """
     date = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)
     (lines.select(date.alias("folder"), F.col("file_name").alias("file"), "line_no", "line")
-     .repartition("file").sortWithinPartitions("file", "line_no")
+     .repartition("file").sortWithinPartitions("folder", "file", "line_no")
      .select("folder", "file", "line")
      .write.mode("overwrite").option("lineSep", "\n").partitionBy("folder", "file").text(root))
     return root
