@@ -52,9 +52,10 @@ def _reach(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         jumps.append(linked.select("tree", "node", "up"))
         above = state.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"),
                              F.col("length").alias("further"))
-        state = state.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")).checkpoint()
+        further = linked.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("length") + F.col("further")).alias("length"))
+        state = state.where("up is null").select("tree", "node", "up", "score", "length").unionByName(further).checkpoint()
     return state.where("up is null").drop("up"), jumps
 
 
