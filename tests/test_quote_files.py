@@ -100,3 +100,21 @@ def test_raw_delivered_files_read_line_by_line(spark, scratch):
                     (2, "AAA.X,2026-11-02,1,2,0.5,1.5,100,1.5\r"), (3, ""), (4, "ZZ")]
     loaded = quote_files.load_quote_lines(read_delivered_files(spark, scratch)).collect()
     assert len(loaded) == 1 and loaded[0]["close"] == 1.5
+
+
+def test_merging_the_same_files_again_changes_nothing(spark, scratch):
+    from tickframe.operators.bars import stored_versions
+    from tickframe.plans.quote_loads import merge_quote_files_into
+    from tickframe.sources.tables import BAR_COLUMNS
+
+    # Made-up delivered bars: one older than its file version, one newer.
+    bars = spark.createDataFrame(
+        [("AAA.X", "X", dt.date(2026, 11, 2), 1.0, 2.0, 0.5, 1.1, 90, 1.1, "f1", dt.datetime(2026, 11, 2, 20)),
+         ("AAA.X", "X", dt.date(2026, 11, 3), 1.0, 2.0, 0.5, 1.2, 90, 1.2, "f1", dt.datetime(2026, 11, 9, 20))],
+        "sym string, market_code string, trade_date date, open double, high double, low double, close double, "
+        "volume bigint, adj_close double, feed string, received_at timestamp").select(*BAR_COLUMNS)
+    once = merge_quote_files_into(stored_versions(bars), lines_df(spark), f"{scratch}/one")
+    twice = merge_quote_files_into(once, lines_df(spark), f"{scratch}/two")
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
+    found = {(r["sym"], r["trade_date"].day): (r["source"], r["close"]) for r in once.collect()}
+    assert found[("AAA.X", 2)] == ("file", 1.5) and found[("AAA.X", 3)] == ("bars", 1.2)

@@ -70,31 +70,30 @@ def file_delivery_time(file_name: Column) -> Column:
     return utc_instant(folder_date(file_name), 23, 59, 59.999999)
 
 
-def merge_versions(bars: DataFrame, file_bars: DataFrame) -> DataFrame:
-    """Upsert loaded quote-file bars into delivered bars: the last delivery wins.
+def stored_versions(bars: DataFrame) -> DataFrame:
+    """Delivered bars in the layout of the merged table."""
+    return bars.select(*QUOTE_COLUMNS, F.lit("bars").alias("source"), F.col("received_at").alias("delivered_at"),
+                       "feed", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"))
 
-    ``file_bars`` has the columns of a loaded quote file (file_name, line_no,
-    and the typed quote columns). Ties on delivery time: a file row beats a
-    bars row; file rows by larger file_name then line_no; bars rows by
-    VERSION_ORDER. Returns the quote columns plus source and delivered_at.
+
+def merge_versions(stored: DataFrame, file_bars: DataFrame) -> DataFrame:
+    """Upsert loaded quote-file bars into stored versions: the last delivery wins.
+
+    ``stored`` has the columns of ``stored_versions``, as has the result, so
+    a merged table can be merged into again; the same files then change
+    nothing. ``file_bars`` has the columns of a loaded quote file (file_name,
+    line_no, and the typed quote columns). Ties on delivery time: a file row
+    beats a bars row; file rows by larger file_name then line_no; bars rows
+    by VERSION_ORDER.
     """
-    value_cols = [c for c in QUOTE_COLUMNS if c not in ("sym", "trade_date")]
-    from_bars = bars.select(
-        "sym", "trade_date", *value_cols, F.lit("bars").alias("source"),
-        F.col("received_at").alias("delivered_at"), F.lit(0).alias("_rank"),
-        F.lit(None).cast("string").alias("_file"), F.lit(None).cast("int").alias("_line"),
-        F.col("feed").alias("_feed"))
     from_files = file_bars.select(
-        "sym", "trade_date", *value_cols, F.lit("file").alias("source"),
-        file_delivery_time(F.col("file_name")).alias("delivered_at"), F.lit(1).alias("_rank"),
-        F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
-        F.lit(None).cast("string").alias("_feed"))
-    versions = from_bars.unionByName(from_files)
-    order = [F.col("delivered_at").alias("_t"), F.col("_rank"), F.col("_file"), F.col("_line"),
-             F.col("_feed"), *[F.col(c).alias(f"_o_{c}") for c in VERSION_ORDER if c != "feed"]]
-    payload = [*value_cols, "source", "delivered_at"]
-    out = _pick_max(versions, ["sym", "trade_date"], order, payload)
-    return out.select("sym", "trade_date", *value_cols, "source", "delivered_at")
+        *QUOTE_COLUMNS, F.lit("file").alias("source"), file_delivery_time(F.col("file_name")).alias("delivered_at"),
+        F.lit(None).cast("string").alias("feed"), "file_name", "line_no")
+    # "file" is greater than "bars", so the source itself ranks them.
+    order = [F.col(c).alias(f"_o_{c}") for c in ("delivered_at", "source", "file_name", "line_no", *VERSION_ORDER)]
+    payload = [c for c in stored.columns if c not in ("sym", "trade_date")]
+    merged = _pick_max(stored.unionByName(from_files), ["sym", "trade_date"], order, payload)
+    return merged.select(*stored.columns)
 
 
 def index_quotes(index_rows: DataFrame) -> DataFrame:

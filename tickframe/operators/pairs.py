@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.operators.stats import join_per_key
 from tickframe.session import checkpoint_root
 
 # Symbols per block in the pairwise kernels. Two blocks of dense
@@ -114,7 +115,7 @@ def attach_stats(bars: DataFrame, value: str = "close", date: str = "trade_date"
         "sym", F.col("min").alias("min_price"), F.col("max").alias("max_price"),
         F.col("mean").alias("mean_price"))
     rows = bars.where(F.col(value).isNotNull()).select("sym", date, F.col(value).alias(value))
-    return rows.join(stats, "sym")
+    return join_per_key(rows, stats, ["sym"], date, value)
 
 
 def standardize(bars: DataFrame, value: str = "close", date: str = "trade_date") -> DataFrame:
@@ -122,7 +123,7 @@ def standardize(bars: DataFrame, value: str = "close", date: str = "trade_date")
     stats = symbol_moments(bars, value).select("sym", "mean", "sd")
     rows = bars.where(F.col(value).isNotNull()).select("sym", date, F.col(value).alias(value))
     z = F.when(F.col("sd") > 0, (F.col(value) - F.col("mean")) / F.col("sd"))
-    return rows.join(stats, "sym").select("sym", date, value, z.alias("z"))
+    return join_per_key(rows, stats, ["sym"], date, value).select("sym", date, value, z.alias("z"))
 
 
 def pair_stats(bars: DataFrame, value: str = "close", blocks: int | None = None) -> DataFrame:

@@ -28,10 +28,25 @@ BAND_ACCURACY = 1000
 SKETCH_ACCURACY = 10000
 
 
+# Parts into which join_per_key deals the rows of each key.
+KEY_PARTS = 16
+
+
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], *by: str) -> DataFrame:
+    """Join rows with a table of one row per key, so that a key with very many rows spans several tasks.
+
+    A hash of the columns ``by`` deals each key's rows to ``KEY_PARTS`` parts,
+    and every part gets a copy of the key's one row.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(KEY_PARTS)))
+    copies = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(KEY_PARTS - 1).cast("bigint"))))
+    return dealt.join(copies, [*keys, "_part"]).drop("_part")
+
+
 def summary_stats(bars: DataFrame, key: str | Sequence[str] = "sym",
                   price: str = "close", volume: str = "volume") -> DataFrame:
     """Row count and min, max and mean of price and of volume, one pass.
@@ -143,7 +158,7 @@ def histogram(bars: DataFrame, value: str, key: str | Sequence[str] = "sym",
     width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
     bucket = F.when(F.col("x") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.ceil((F.col("x") - F.col("lo")) / width), F.lit(buckets)))
-    return (counts.join(bounds, keys)
+    return (join_per_key(counts, bounds, keys, "x")
             .groupBy(*keys, bucket.cast("int").alias("bucket"))
             .agg(F.sum("w").cast("bigint").alias("frequency")))
 
@@ -189,7 +204,7 @@ def exact_positions(bars: DataFrame, value: str, targets: dict[str, tuple[int, i
     checkpoint_root(bars.sparkSession)
     sketch = sketch.checkpoint(eager=True)
     counts = vals.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("w"))
-    joined = counts.join(sketch, keys)
+    joined = join_per_key(counts, sketch, keys, "x")
 
     below = []
     in_band = []

@@ -78,29 +78,32 @@ def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_ops.validate_bars(daily_bars(spark, data_dir), instruments(spark, data_dir))
 
 
-def merge_quote_files_into(bars: DataFrame, lines: DataFrame, root: str) -> DataFrame:
-    """Load the quote files, upsert them into ``bars`` and store the merged table.
+def merge_quote_files_into(stored: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Load the quote files, upsert them into ``stored`` and write the merged table.
 
-    ``root/load`` keeps the load; ``root/bars`` is replaced by the merged
-    table, so a rerun after a stop rewrites the same table.
+    ``stored`` is a merged table or ``stored_versions`` of delivered bars.
+    ``root/load`` keeps the load and ``root/bars`` the merged table. ``stored``
+    is only read, so a stop half-way loses nothing and a rerun into the same
+    root writes the same table; the next merge goes to a root of its own.
     """
     valid, _ = load_quote_files_to(lines, f"{root}/load")
-    merged = bar_ops.merge_versions(bars, valid)
+    merged = bar_ops.merge_versions(stored, valid)
     merged.write.mode("overwrite").parquet(f"{root}/bars")
-    return bars.sparkSession.read.parquet(f"{root}/bars")
+    return stored.sparkSession.read.schema(merged.schema).parquet(f"{root}/bars")
 
 
 def merge_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered bars with the quote files upserted: the last delivered version wins."""
-    return merge_quote_files_into(daily_bars(spark, data_dir), _lines(spark, data_dir),
-                                  work_dir(spark, "bar-merge"))
+    merged = merge_quote_files_into(bar_ops.stored_versions(daily_bars(spark, data_dir)), _lines(spark, data_dir),
+                                    work_dir(spark, "bar-merge"))
+    return merged.select(*QUOTE_COLUMNS, "source", "delivered_at")
 
 
 def build_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical quotes table: current stock and fund bars, then the index series."""
     from tickframe.plans.index_ingest import index_quotes
     root = work_dir(spark, "quotes")
-    merged = merge_quote_files_into(daily_bars(spark, data_dir), _lines(spark, data_dir), root)
+    merged = merge_quote_files_into(bar_ops.stored_versions(daily_bars(spark, data_dir)), _lines(spark, data_dir), root)
     quotes = bar_ops.canonical_quotes(merged, index_quotes(spark, data_dir))
     quotes.write.mode("overwrite").parquet(f"{root}/quotes")
     return spark.read.parquet(f"{root}/quotes").select(*QUOTE_COLUMNS)
