@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["markets", "instruments", "daily_bars", "quote_file_lines", "index_fetches", "index_file_lines"]
+TABLES = ["markets", "instruments", "trading_days", "daily_bars", "quote_file_lines", "index_fetches", "index_file_lines"]
 
 
 def data_root() -> str:

@@ -5,7 +5,7 @@ from tickframe.sources.downloads import download
 
 
 def test_download_then_ingest(spark, scratch):
-    # Made-up index histories served from local files; one URL points nowhere.
+    # Made-up index histories served from local files; one URL points nowhere, two are malformed.
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     with open(os.path.join(src, "aa.csv"), "w") as f:
@@ -15,10 +15,10 @@ def test_download_then_ingest(spark, scratch):
         f.write("2025-12-31,3,4,2.5,3.5,300.0,3.5\r\n")
     manifest = spark.createDataFrame(
         [("^AA", f"file://{src}/aa.csv"), ("^BB", f"file://{src}/bb.csv"), ("^CC", f"file://{src}/missing.csv"),
-         ("^DD", None)], "index_sym string, url string")
+         ("^DD", None), ("^FF", "no address"), ("^GG", "http://[::1/gg.csv")], "index_sym string, url string")
     log, lines = download(manifest, os.path.join(scratch, "dl"), tasks=2)
     status = {r["index_sym"]: r["status"] for r in log.collect()}
-    assert status == {"^AA": 200, "^BB": 200, "^CC": None}
+    assert status == {"^AA": 200, "^BB": 200, "^CC": None, "^FF": None, "^GG": None}
     assert lines.count() == 4
     rows = index_ingest.ingest(spark, log, lines, os.path.join(scratch, "ingest"))
     got = sorted((r["index_sym"], r["report_date"], r["close"], r["volume"]) for r in rows.collect())

@@ -88,6 +88,17 @@ def test_ingest_is_repeatable_and_keeps_failed_index(spark, scratch):
     assert scan_table(spark, "IDX_BB", "tf_test_ingest").count() == 1
 
 
+def test_newer_download_without_rows_empties_its_partition(spark, scratch):
+    fetches, lines = frames(spark)
+    index_ingest.ingest(spark, fetches, lines, scratch)
+    # A made-up later download of ^AA that holds only its header, and a failed one of ^BB.
+    later = spark.createDataFrame([(90, "^AA", None, dt.datetime(2030, 1, 1), 200, 5), (91, "^BB", None, dt.datetime(2030, 1, 1), 503, None)],
+                                  fetches.schema)
+    header = spark.createDataFrame([(90, 1, "Date,Open")], lines.schema)
+    rows = index_ingest.ingest(spark, later, header, scratch)
+    assert {r["index_sym"] for r in rows.collect()} == {"^BB"}
+
+
 def test_run_sql_returns_last_statement(spark):
     import pytest
     out = run_sql(spark, ["CREATE OR REPLACE TEMPORARY VIEW tf_v AS SELECT 1 AS a UNION ALL SELECT 2",

@@ -2,7 +2,7 @@
 
 From the download log and the downloaded lines, the job keeps each index's
 newest successful download, drops its header line, parses it by position,
-stores it as one partition per index (replacing only the partitions written)
+stores it as one partition per index (replacing only those of downloaded indices)
 and registers one table per index. Indices whose download failed keep their
 earlier partition; failed attempts are recorded with their status. Rerunning
 the job, or running it again after a stop, gives the same store.
@@ -20,6 +20,7 @@ from tickframe.operators import bars as bar_ops
 from tickframe.operators import stats
 from tickframe.operators.pairs import correlation
 from tickframe.plans import catalog
+from tickframe.plans.catalog import INDEX_TABLE_DDL
 from tickframe.sources import index_files
 from tickframe.sources.index_files import INDEX_COLUMNS
 from tickframe.sources.tables import index_fetches, index_file_lines, instruments, markets
@@ -55,19 +56,27 @@ def source_manifest(index_instruments: DataFrame, market_table: DataFrame, as_of
         url.alias("url"))
 
 
-def write_index_store(rows: DataFrame, store: str) -> None:
-    """Write rows partitioned by index, replacing only the partitions present in ``rows``.
+def write_index_store(rows: DataFrame, store: str, indices: DataFrame) -> None:
+    """Write rows partitioned by index, replacing the partitions of ``indices`` and no others.
 
-    The rebalance hint groups each index's rows into few files while letting
-    adaptive execution split an index too large for one task.
+    An index without rows (its download held only a header) has its stored
+    partition replaced by an empty one. The rebalance hint groups each index's
+    rows into few files while letting adaptive execution split an index too
+    large for one task.
     """
+    spark = rows.sparkSession
+    folders = catalog.partition_folders(spark, store, "index_sym")
+    if folders:
+        emptied = indices.select("index_sym").distinct().join(rows.select("index_sym").distinct(), "index_sym", "left_anti")
+        nothing = spark.createDataFrame([], INDEX_TABLE_DDL)
+        for folder in [folders[row["index_sym"]] for row in emptied.collect() if row["index_sym"] in folders]:
+            nothing.write.mode("overwrite").parquet(folder)
     (rows.select(*STORE_COLUMNS).hint("rebalance", "index_sym")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("index_sym").parquet(store))
 
 
-STORE_SCHEMA = ("report_date STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
-                "volume DOUBLE, adj_close DOUBLE, index_sym STRING")
+STORE_SCHEMA = f"{INDEX_TABLE_DDL}, index_sym STRING"
 
 
 def read_index_store(spark: SparkSession, store: str) -> DataFrame:
@@ -86,7 +95,7 @@ def ingest(spark: SparkSession, fetches: DataFrame, lines: DataFrame, root: str,
     index_files.failed_fetches(fetches).write.mode("overwrite").parquet(f"{root}/fetch_log")
     rows = index_files.index_rows(fetches, lines, "latest")
     store = f"{root}/store"
-    write_index_store(rows, store)
+    write_index_store(rows, store, index_files.chosen_fetches(fetches))
     spark.catalog.refreshByPath(store)
     if instrument_table is not None and namespace:
         catalog.ensure_namespace(spark, namespace, f"{root}/catalog")
@@ -162,14 +171,14 @@ def ingest_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two writes into one store: earliest downloads, then latest for indices with two or more.
 
-    The second write replaces only the partitions it contains.
+    The second write replaces only the partitions of the indices it covers.
     """
     fetches, lines = _inputs(spark, data_dir)
     store = f"{work_dir(spark, 'index-store')}/store"
-    write_index_store(index_files.index_rows(fetches, lines, "earliest"), store)
+    write_index_store(index_files.index_rows(fetches, lines, "earliest"), store, index_files.chosen_fetches(fetches, "earliest"))
     repeat = index_files.chosen_fetches(fetches, "latest").where(F.col("n_ok") >= 2).select("index_sym")
     latest = index_files.index_rows(fetches, lines, "latest").join(repeat, "index_sym", "left_semi")
-    write_index_store(latest, store)
+    write_index_store(latest, store, repeat)
     return read_index_store(spark, store)
 
 
@@ -178,7 +187,7 @@ def _registered(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     root = work_dir(spark, "index-tables")
     namespace = namespace_for(root)
     rows = index_files.index_rows(fetches, lines, "latest")
-    write_index_store(rows, f"{root}/store")
+    write_index_store(rows, f"{root}/store", index_files.chosen_fetches(fetches))
     catalog.ensure_namespace(spark, namespace, f"{root}/catalog")
     counts = catalog.register_index_tables(spark, f"{root}/store", instruments(spark, data_dir), namespace)
     return namespace, counts
@@ -219,6 +228,11 @@ def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.limit_rows(spark, name, 100, namespace)
 
 
+def index_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each successful download changed in its index's history."""
+    return index_files.index_revisions(*_inputs(spark, data_dir))
+
+
 def index_rows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches, lines = _inputs(spark, data_dir)
     return index_files.index_rows(fetches, lines, "latest")
@@ -327,6 +341,24 @@ SELECT a.index_sym, attempts, successes, last_status, last_success_fetch_id, las
 FROM a JOIN l ON a.index_sym = l.index_sym LEFT JOIN s ON a.index_sym = s.index_sym
 """
 
+INDEX_REVISIONS_SQL = f"""
+WITH steps AS (SELECT index_sym, fetch_id, LAG(fetch_id) OVER (PARTITION BY index_sym ORDER BY requested_at, fetch_id) AS previous
+               FROM (SELECT DISTINCT index_sym, fetch_id, requested_at FROM index_fetches WHERE status = 200)),
+firsts AS (SELECT fetch_id, MIN(line_no) AS f FROM index_file_lines GROUP BY fetch_id),
+parsed AS (SELECT l.fetch_id, line_no, {_index_fields_sql('line')} FROM index_file_lines l JOIN firsts ON firsts.fetch_id = l.fetch_id
+           WHERE NOT (line_no = f AND split_part(line, ',', 1) = 'Date') AND line <> ''),
+h AS (SELECT * FROM parsed QUALIFY ROW_NUMBER() OVER (PARTITION BY fetch_id, report_date ORDER BY line_no DESC) = 1),
+n AS (SELECT s.index_sym, s.fetch_id AS id, s.previous, h.* FROM steps s JOIN h ON h.fetch_id = s.fetch_id WHERE previous IS NOT NULL),
+o AS (SELECT s.index_sym, s.fetch_id AS id, s.previous, h.* FROM steps s JOIN h ON h.fetch_id = s.previous)
+SELECT COALESCE(n.index_sym, o.index_sym) AS index_sym, COALESCE(n.id, o.id) AS fetch_id,
+       COALESCE(n.previous, o.previous) AS previous_fetch_id, COALESCE(n.report_date, o.report_date) AS report_date,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.close AS old_close, n.close AS new_close
+FROM n FULL JOIN o ON n.id = o.id AND n.report_date = o.report_date
+WHERE n.id IS NULL OR o.id IS NULL OR (n.open, n.high, n.low, n.close, n.volume, n.adj_close)
+      IS DISTINCT FROM (o.open, o.high, o.low, o.close, o.volume, o.adj_close)
+"""
+
 SOURCE_MANIFEST_SQL = f"""
 SELECT i.sym AS index_sym, i.market_code, 'idx_' || lower(i.ticker) AS table_name,
        'idx_' || lower(i.ticker) || '.csv' AS file_name,

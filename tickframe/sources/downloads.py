@@ -2,8 +2,8 @@
 
 The manifest (one row per index with its URL) is spread over tasks and each
 task fetches its URLs with ``mapInPandas``. Every attempt becomes a row of the
-download log (status 200, an HTTP error status, or null on time-out or a
-network failure) and every line of a successful body a row of the line
+download log (status 200, an HTTP error status, or null on a time-out, a
+network failure or a malformed URL) and every line of a successful body a row of the line
 table, the inputs of the ingest job. Because a download can change between
 attempts, both tables are written once and read back, so later steps never
 fetch again when tasks are recomputed.
@@ -12,6 +12,7 @@ fetch again when tasks are recomputed.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -35,7 +36,7 @@ def _fetch_one(url: str, timeout: float) -> tuple[int | None, bytes | None]:
             return (200 if status is None else int(status)), body
     except urllib.error.HTTPError as error:
         return int(error.code), error.read() or b""
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (OSError, http.client.HTTPException, ValueError):
         return None, None
 
 

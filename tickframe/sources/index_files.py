@@ -13,7 +13,7 @@ lines, so one large body never has to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.parsing import decimal_or_null, field_at, fields, first_field
@@ -109,6 +109,31 @@ def index_rows(fetches: DataFrame, lines: DataFrame, which: str = "latest") -> D
             .select("index_sym", *parse_index_fields()))
 
 
+def index_revisions(fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Dates that each successful download added, removed or changed against the index's previous one.
+
+    Of several lines with one date in a download, the last counts. Numbers
+    are compared as numbers, and null equals null.
+    """
+    order = Window.partitionBy("index_sym").orderBy("requested_at", "fetch_id")
+    steps = (successful(fetches).select("index_sym", "fetch_id", "requested_at").distinct()
+             .withColumn("previous_fetch_id", F.lag("fetch_id").over(order))
+             .where(F.col("previous_fetch_id").isNotNull()).drop("requested_at"))
+    values = F.struct(*INDEX_COLUMNS[1:])
+    history = (drop_index_header(lines).where(F.col("line") != F.lit(""))
+               .select("fetch_id", "line_no", *parse_index_fields())
+               .groupBy("fetch_id", "report_date").agg(F.max(F.struct("line_no", values.alias("v")))["v"].alias("v")))
+    new = history.join(steps.select("fetch_id"), "fetch_id").withColumnRenamed("v", "new")
+    old = (history.withColumnsRenamed({"fetch_id": "previous_fetch_id", "v": "old"})
+           .join(steps.select("fetch_id", "previous_fetch_id"), "previous_fetch_id").drop("previous_fetch_id"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return (new.join(old, ["fetch_id", "report_date"], "full").withColumn("change", change)
+            .where(F.col("change").isNotNull()).join(steps, "fetch_id")
+            .select("index_sym", "fetch_id", "previous_fetch_id", "report_date", "change",
+                    F.col("old.close").alias("old_close"), F.col("new.close").alias("new_close")))
+
+
 def read_index_folder(spark, folder: str) -> DataFrame:
     """Typed index rows from a folder of stored index CSV files (headerless or not).
 
