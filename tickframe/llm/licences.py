@@ -80,10 +80,20 @@ def _scores(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.nd
     return raw / raw.sum(axis=1, keepdims=True)
 
 
+def _sample(docs: DataFrame, text: str) -> list[str]:
+    """The ``TRAIN_DOCS`` different texts with the smallest hashes; only hashes are ranked, so few texts travel."""
+    rows = docs.where(F.length(text) > 0).select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    keys = [row.key for row in rows.select("key").distinct().orderBy("key").limit(TRAIN_DOCS).collect()]
+    if not keys:
+        return []
+    chosen = rows.where(F.col("key") <= keys[-1]).distinct().collect()
+    return [row.text for row in sorted(chosen)]
+
+
 def fit(docs: DataFrame, text: str = "text", rounds: int = 60, rate: float = 4.0) -> dict:
     """Weights, threshold and template word pairs; the examples from ``docs`` are ``TRAIN_DOCS`` whole texts."""
     random = np.random.default_rng(5)
-    plain = [row[0] for row in docs.where(F.length(text) > 0).select(text).orderBy(F.xxhash64(text), text).limit(TRAIN_DOCS).collect()]
+    plain = _sample(docs, text)
     known = [{int(h) for h in features(next(texts.chunks(pa.array([notice]))))[3][1:-1:2]}
              for family in FAMILIES[1:] for notice in TEMPLATES[family]]
     owners = [i for i, family in enumerate(FAMILIES) if i for _ in TEMPLATES[family]]
