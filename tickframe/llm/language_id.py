@@ -25,6 +25,7 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 #: The model is fitted on at most so many documents and distinct words of each language.
 TRAIN_DOCS = 1000
 TRAIN_WORDS = 30_000
+SAMPLE_PARTS = 20
 ROUNDS = 4
 #: Longer pieces are left out; longer words are scored in parts of so many bytes.
 PIECE_BYTES = 12
@@ -121,15 +122,16 @@ def fit_pieces(words: list[bytes], counts: np.ndarray, pieces: np.ndarray, round
 def fit(docs: DataFrame, tokenizer_dir: str, text: str = "text", lang: str = "lang") -> dict:
     """A model of every language in ``docs``, from a bounded sample of its documents and of their words.
 
-    The sample takes the ``TRAIN_DOCS`` documents of each language with the
-    smallest text hashes, and of their words the ``TRAIN_WORDS`` most frequent.
+    A hash deals the texts of each language to ``SAMPLE_PARTS`` parts. The
+    sample takes from each the documents with the smallest hashes, together
+    ``TRAIN_DOCS``, and of their words the ``TRAIN_WORDS`` most frequent.
     """
     pieces = read_pieces(tokenizer_dir)
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()) \
         .select(F.col(lang).cast("string").alias("lang"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
-    smallest = Window.partitionBy("lang").orderBy("key")
+    smallest = Window.partitionBy("lang", F.pmod("key", F.lit(SAMPLE_PARTS))).orderBy("key")
     chosen = rows.select("lang", "key").withColumn("place", F.row_number().over(smallest)) \
-        .where(F.col("place") <= TRAIN_DOCS).select("lang", "key").distinct()
+        .where(F.col("place") <= TRAIN_DOCS // SAMPLE_PARTS).select("lang", "key").distinct()
     word = F.explode(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
                              r"[\x00-\x60\x7B-\x7F]+")).alias("word")
     counted = rows.join(F.broadcast(chosen), ["lang", "key"]).select("lang", word).where("word != ''") \
