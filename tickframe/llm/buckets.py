@@ -8,14 +8,12 @@ buckets grows with the input, so that a bucket stays small.
 
 from __future__ import annotations
 
-import gc
 import math
-import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,11 +43,16 @@ def meet(packed: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -
     return packed.groupBy("bucket").applyInArrow(work, schema)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now; it does so when the driver collects its garbage.
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read back, with the shuffle files of the write deleted as soon as it is done.
 
-    Events of the last job still refer to it for a moment.
+    Spark would otherwise keep them until the driver collects its garbage.
     """
-    gc.collect()
-    time.sleep(1)
-    spark.sparkContext._jvm.System.gc()
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -236,14 +236,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", key
     count = buckets.n_buckets(rows, "text", BUCKET_BYTES)
     grouped = rows.withColumn("group_id", F.pmod("key", F.lit(groups)))
 
-    def stored(answers: DataFrame, name: str) -> DataFrame:
-        answers.write.parquet(f"{folder}/{name}")
-        buckets.free_shuffles(spark)
-        return spark.read.schema(answers.schema).parquet(f"{folder}/{name}")
-
-    of_runs = stored(buckets.meet(_run_names(rows, count), _judge_runs(groups), ANSWERS), "runs")
+    of_runs = buckets.store(buckets.meet(_run_names(rows, count), _judge_runs(groups), ANSWERS), f"{folder}/runs")
     open_names = _met(grouped.drop("doc_id"), of_runs, _start_names(count), "bucket bigint, names binary, keys binary")
-    of_starts = stored(buckets.meet(open_names, _judge_starts(groups), ANSWERS), "starts")
+    of_starts = buckets.store(buckets.meet(open_names, _judge_starts(groups), ANSWERS), f"{folder}/starts")
     return _met(grouped, of_runs.unionByName(of_starts), _cut, f"doc_id {docs.schema[key].dataType.simpleString()}, {FIELDS}")
 
 
