@@ -55,13 +55,16 @@ def test_market_day_counts_set_late_rows_aside(spark, scratch):
     landing = f"{scratch}/landing"
     for batch in deliveries():
         land(spark, landing, batch)
-        run_all(market_days.start(spark, landing, f"{scratch}/out"))
+        run_all([market_days.start(spark, landing, f"{scratch}/out")])
     got = {(r["market_code"], r["trade_date"]): (r["n_bars"], r["n_symbols"], r["n_late"])
            for r in market_days.market_day_counts(spark, f"{scratch}/out").collect()}
     d0 = dt.date(2026, 1, 5)
     assert got[("M", d0)] == (3, 2, 1)
     assert got[("M", d0 + dt.timedelta(days=1))] == (1, 1, 0)
     assert got[("M", d0 + dt.timedelta(days=9))] == (1, 1, 0)
+    closed = {r["trade_date"] for r in market_days.closed_days(spark, f"{scratch}/out").collect()}
+    assert closed == {d0, d0 + dt.timedelta(days=1)}
+    assert [r["sym"] for r in market_days.late_bars(spark, f"{scratch}/out").collect()] == ["B"]
 
 
 def test_quote_stream_loads_each_file_once(spark, scratch):

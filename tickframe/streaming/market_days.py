@@ -1,35 +1,29 @@
 """On-time bar counts per market and trading day from the delivery stream.
 
 A bar is late when it is received at or after 00:00 UTC of trade_date + 5
-days. Two streams read the same landing folder:
-
-* on-time bars are grouped by (market_code, trade_date) in
-  ``applyInPandasWithState``; the state keeps the bar count and the distinct
-  symbols, and an event-time timeout on the day's cut-off (watermark on
-  ``received_at``) emits the day once no on-time bar can still arrive;
-* late bars are written aside unchanged.
-
-``market_day_counts`` combines the emitted days, the days still open in the
-state store and the late bars into one row per market-day.
+days. Each micro-batch is reduced to one row per (market_code, trade_date,
+sym) in its batch folder, and its late bars are written aside unchanged. The
+counts of a market-day are added up on reading, so the stream keeps no state,
+a market-day with very many symbols is spread over tasks, and batch boundaries
+change nothing.
+
+Bars are delivered in order of ``received_at``. So once a bar has been received
+at or after a day's cut-off, no on-time bar can still arrive: the day is closed
+and ``closed_days`` returns it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickframe.operators.bars import utc_instant
-from tickframe.streaming.batches import BARS_SCHEMA, landing_stream
+from tickframe.streaming.batches import BARS_SCHEMA, landing_stream, read_batches, write_batch
 
 LATE_AFTER_DAYS = 5
-OUTPUT_SCHEMA = "market_code STRING, trade_date DATE, n_bars BIGINT, n_symbols BIGINT"
-STATE_SCHEMA = "n LONG, syms ARRAY<STRING>"
-LATE_SCHEMA = "sym STRING, market_code STRING, trade_date DATE, received_at TIMESTAMP"
+COUNTS_SCHEMA = ("market_code STRING, trade_date DATE, sym STRING, n_on_time BIGINT, n_late BIGINT, "
+                 "newest TIMESTAMP")
 
 
 def cutoff(trade_date: Column) -> Column:
@@ -37,76 +31,41 @@ def cutoff(trade_date: Column) -> Column:
     return utc_instant(F.date_add(trade_date, LATE_AFTER_DAYS))
 
 
-def _cutoff_millis(day: dt.date) -> int:
-    moment = dt.datetime.combine(day + dt.timedelta(days=LATE_AFTER_DAYS), dt.time(), tzinfo=dt.timezone.utc)
-    return int(moment.timestamp() * 1000)
-
+def start(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
+          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream; its counts, late bars and checkpoint live under ``root``."""
+    late = F.col("received_at") >= cutoff(F.col("trade_date"))
 
-def _count_day(key, frames, state):
-    market_code, trade_date = key
-    if state.hasTimedOut:
-        n, syms = state.get
-        state.remove()
-        yield pd.DataFrame({"market_code": [market_code], "trade_date": [trade_date],
-                            "n_bars": [int(n)], "n_symbols": [len(syms)]})
-        return
-    n, syms = state.get if state.exists else (0, [])
-    seen = set(syms)
-    for frame in frames:
-        n += len(frame)
-        seen.update(frame["sym"].tolist())
-    state.update((n, sorted(seen)))
-    state.setTimeoutTimestamp(_cutoff_millis(trade_date))
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("market_code", "trade_date", "sym").agg(
+            F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"),
+            F.max("received_at").alias("newest"))
+        write_batch(counts, batch_id, f"{root}/counts")
+        write_batch(batch.where(late), batch_id, f"{root}/late")
 
-
-def start(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
-          available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
-    """Start the on-time and late streams; outputs and checkpoints live under ``root``."""
-    bars = landing_stream(spark, landing, BARS_SCHEMA, max_files).select(
-        "sym", "market_code", "trade_date", "received_at")
-    on_time = bars.where(F.col("received_at") < cutoff(F.col("trade_date")))
-    late = bars.where(F.col("received_at") >= cutoff(F.col("trade_date")))
-    days = (on_time.withWatermark("received_at", "1 second")
-            .groupBy("market_code", "trade_date")
-            .applyInPandasWithState(_count_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-    queries = []
-    for frame, name in ((days, "closed"), (late, "late")):
-        writer = (frame.writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{root}/{name}")
-                  .option("checkpointLocation", f"{root}/_checkpoints/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime=processing_time or "1 minute")
-        queries.append(writer.start())
-    return queries
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def open_days(spark: SparkSession, root: str) -> DataFrame:
-    """Market-days still accumulating on-time bars, from the stream's state store."""
-    checkpoint = f"{root}/_checkpoints/closed"
-    if not _exists(spark, f"{checkpoint}/state"):
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(F.col("key.market_code").alias("market_code"),
-                        F.col("key.trade_date").alias("trade_date"),
-                        F.col("value.groupState.n").cast("bigint").alias("n_bars"),
-                        F.size("value.groupState.syms").cast("bigint").alias("n_symbols"))
+    writer = (landing_stream(spark, landing, BARS_SCHEMA, max_files).writeStream.foreachBatch(count_batch)
+              .option("checkpointLocation", f"{root}/_checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "1 minute")
+    return writer.start()
 
 
 def market_day_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per market-day seen: on-time bars, their distinct symbols, late bars."""
-    closed = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/closed")
-    on_time = closed.unionByName(open_days(spark, root))
-    late = (spark.read.schema(LATE_SCHEMA).parquet(f"{root}/late")
-            .groupBy("market_code", "trade_date").agg(F.count(F.lit(1)).alias("n_late")))
-    joined = on_time.join(late, ["market_code", "trade_date"], "full")
-    return joined.select("market_code", "trade_date",
-                         F.coalesce("n_bars", F.lit(0)).cast("bigint").alias("n_bars"),
-                         F.coalesce("n_symbols", F.lit(0)).cast("bigint").alias("n_symbols"),
-                         F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"))
+    per_symbol = (read_batches(spark, f"{root}/counts", COUNTS_SCHEMA).groupBy("market_code", "trade_date", "sym")
+                  .agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late")))
+    return per_symbol.groupBy("market_code", "trade_date").agg(
+        F.sum("n_on_time").alias("n_bars"),
+        F.count_if(F.col("sym").isNotNull() & (F.col("n_on_time") > 0)).alias("n_symbols"),
+        F.sum("n_late").alias("n_late"))
+
+
+def closed_days(spark: SparkSession, root: str) -> DataFrame:
+    """The market-days for which no on-time bar can still arrive; only ``n_late`` may grow."""
+    newest = read_batches(spark, f"{root}/counts", COUNTS_SCHEMA).agg(F.max("newest")).first()[0]
+    return market_day_counts(spark, root).where(cutoff(F.col("trade_date")) <= F.lit(newest))
+
+
+def late_bars(spark: SparkSession, root: str) -> DataFrame:
+    """All bars received too late so far."""
+    return read_batches(spark, f"{root}/late", BARS_SCHEMA).drop("batch_id")
