@@ -1,7 +1,9 @@
+import datetime as dt
+import hashlib
 import os
 
 from tickframe.plans import index_ingest
-from tickframe.sources.downloads import download
+from tickframe.sources.downloads import current_bodies, download, download_bodies
 
 
 def test_download_then_ingest(spark, scratch):
@@ -42,3 +44,25 @@ def test_download_and_ingest_registers_tables(spark, scratch):
     broken = spark.createDataFrame([("^EE", f"file://{src}/gone.csv")], "index_sym string, url string")
     again = index_ingest.download_and_ingest(spark, broken, root, instruments, "tf_test_download")
     assert again.count() == 2
+
+
+def test_bodies_are_kept_whole_and_failures_leave_them_in_place(spark, scratch):
+    # Made-up bodies; the newest successful download of ^AA comes in the first run.
+    body = b"Date,Open\r\n2025-12-31,1\r\n\n"
+    with open(os.path.join(scratch, "aa.csv"), "wb") as f:
+        f.write(body)
+    day = dt.datetime(2026, 1, 1)
+    schema = "fetch_id bigint, index_sym string, requested_at timestamp, url string"
+    runs = [[(2, "^AA", day + dt.timedelta(days=1), f"file://{scratch}/aa.csv"), (4, "^BB", day, "no address")],
+            [(1, "^AA", day, "data:,old"), (3, "^AA", day + dt.timedelta(days=2), f"file://{scratch}/gone.csv"),
+             (5, "^CC", day, "data:,"), (6, "^DD", day, None)]]
+    report = {}
+    for run in runs:
+        found = download_bodies(spark.createDataFrame(run, schema), f"{scratch}/bodies").collect()
+        report |= {r["fetch_id"]: (r["ok"], r["n_bytes"], r["md5"], bool(r["error"])) for r in found}
+    failed = (False, None, None, True)
+    assert report == {1: (True, 3, hashlib.md5(b"old").hexdigest(), False),
+                      2: (True, len(body), hashlib.md5(body).hexdigest(), False), 3: failed, 4: failed,
+                      5: (True, 0, hashlib.md5(b"").hexdigest(), False), 6: failed}
+    assert {r["index_sym"]: bytes(r["body"]) for r in current_bodies(spark, f"{scratch}/bodies").collect()} == {
+        "^AA": body, "^CC": b""}
