@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickframe.llm import (chat, decontaminate, jaccard_join, language_id, licences, mixing, personal_data, quality,
                            suffix_dedup, warc)
 from tickframe.llm.components import components
@@ -35,24 +36,41 @@ def _docs(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, text string")
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_near_duplicates_match_all_pairs(spark, seed):
+@pytest.mark.parametrize(("seed", "length", "percent"), [(1, 3, 90), (2, 3, 90), (1, 5, 80), (2, 5, 80)])
+def test_near_duplicates_match_all_pairs(spark, seed, length, percent):
     rows = _corpus(seed)
     sets = {}
     for key, text in rows:
         words = text.lower().split(" ")
-        sets[key] = {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+        sets[key] = {tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))}
     group = {key: key for key in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    found = {row.doc_id: (row.n_shingles, row.component_id) for row in jaccard_join.near_duplicates(spark, _docs(spark, rows)).collect()}
+    result = jaccard_join.near_duplicates(spark, _docs(spark, rows), percent=percent, shingle=length)
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in result.collect()}
     assert found == {key: (len(sets[key]), group[key]) for key in sets}
     assert len(set(group.values())) < len(group)
 
 
+def test_corpus_drops_copies_with_a_few_edits(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"edit{i}" if i in (30, 80, 130, 180) else word for i, word in enumerate(words)]
+    docs = _docs(spark, [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(reversed(words)))])
+    assert sorted(row.doc_id for row in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def test_sets_rarely_leave_more_parts_empty_than_there_are_to_spare():
+    import numpy as np
+    draw = np.random.default_rng(3)
+    for size in (150, 400, 1500):
+        keys = [jaccard_join._keys(draw.integers(0, 2**64, size, dtype=np.uint64), 80) for _ in range(60)]
+        shared = np.unique(np.concatenate(keys), return_counts=True)[1]
+        assert shared.max() == 1
+
+
 def test_large_blocks_are_compared_in_cells(spark, monkeypatch):
     rows = _corpus(3, 40)
     whole = sorted(jaccard_join.near_duplicates(spark, _docs(spark, rows)).collect())

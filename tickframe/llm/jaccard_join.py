@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,14 @@ FANOUT = 8
 _PAIRS_AT_ONCE = 1 << 14
 
 
-def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and sorted distinct shingle hashes of each text."""
+def shingle_sets(column: pa.Array, length: int = SHINGLE) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and sorted distinct hashes of the shingles, of ``length`` words, of each text."""
     for chunk in texts.chunks(column):
         words = texts.words(chunk, ~texts.IS_SPACE)
-        hashes = texts.grams(words.hash, SHINGLE)
+        hashes = texts.grams(words.hash, length)
         for row, (first, last) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)):
-            if last - first >= SHINGLE:
-                yield chunk.first + row, np.unique(hashes[first:last - SHINGLE + 1])
+            if last - first >= length:
+                yield chunk.first + row, np.unique(hashes[first:last - length + 1])
             else:
                 yield chunk.first + row, texts.grams(words.hash[first:last], last - first) if last > first else hashes[:0]
 
@@ -60,15 +61,31 @@ def set_id(shingles: np.ndarray) -> int:
     return int(texts.mix(np.array([texts.mix(shingles).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
-def part_keys(shingles: np.ndarray, differing: int, seed: int, depth: int = 0) -> np.ndarray:
+@cache
+def n_parts(differing: int, least: float) -> int:
+    """Parts for sets of ``least`` shingles or more, of which ``differing`` can differ.
+
+    The lower the similarity asked for, the fewer shingles a part has, and the
+    more parts stay empty. Parts are added until a set will hardly leave more
+    of them empty than there are to spare.
+    """
+    parts = differing + 2 + differing // 64
+    while parts < 4 * least:
+        empty = parts * math.exp(-least / parts)
+        if empty + math.sqrt(empty) <= parts - differing - 1:
+            break
+        parts += 1
+    return parts
+
+
+def part_keys(shingles: np.ndarray, differing: int, parts: int, seed: int, depth: int = 0) -> np.ndarray:
     """Keys of the set's parts; two sets that differ in at most ``differing`` shingles share a key.
 
     There are more parts than can differ, with some to spare for parts that
     are empty in both sets and have no key. A set with more empty parts than
     that is also dealt anew, under another seed, as is every such partner.
     """
-    spare = 1 + differing // 64
-    parts = differing + 1 + spare
+    spare = parts - differing - 1
     part = texts.mix(shingles + np.uint64(seed)) % np.uint64(parts)
     sums, filled = np.zeros(parts, np.uint64), np.zeros(parts, bool)
     np.add.at(sums, part, texts.mix(shingles))
@@ -77,7 +94,7 @@ def part_keys(shingles: np.ndarray, differing: int, seed: int, depth: int = 0) -
     keys = texts.mix(sums + names)
     if parts - filled.sum() <= spare:
         return keys[filled]
-    return keys if depth == 8 else np.concatenate([keys[filled], part_keys(shingles, differing, int(names[0]), depth + 1)])
+    return keys if depth == 8 else np.concatenate([keys[filled], part_keys(shingles, differing, parts, int(names[0]), depth + 1)])
 
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
@@ -93,18 +110,22 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
 
 def _keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share one if they are similar enough."""
-    return np.concatenate([part_keys(shingles, (100 - percent) * 2 * upper // (100 + percent), number * 0x51ED2701)
-                           for number, upper in size_classes(len(shingles), percent)])
+    found = []
+    for number, upper in size_classes(len(shingles), percent):
+        differing = (100 - percent) * 2 * upper // (100 + percent)
+        parts = n_parts(differing, upper / CLASS_GROWTH * percent / 100)
+        found.append(part_keys(shingles, differing, parts, number * 0x51ED2701))
+    return np.concatenate(found)
 
 
-def _shared_parts(docs: DataFrame, text: str, percent: int) -> DataFrame:
+def _shared_parts(docs: DataFrame, text: str, percent: int, length: int) -> DataFrame:
     """Edges (a, b) between sets that share a part; each group of sets hangs on its smallest."""
     count = buckets.n_buckets(docs, text, BUCKET_BYTES)
 
     def emit(batches):
         for batch in batches:
             keys, owners, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
-            for _, shingles in shingle_sets(batch.column(0)):
+            for _, shingles in shingle_sets(batch.column(0), length):
                 if len(shingles) and (own := set_id(shingles)) not in seen:
                     seen.add(own)
                     keys.append(_keys(shingles, percent))
@@ -220,13 +241,13 @@ def _cells(members: DataFrame, percent: int) -> DataFrame:
     return placed.join(sides, ["block", "cell"]).select("doc_id", "set_id", "n", "task", "side")
 
 
-def _compare(percent: int):
+def _compare(percent: int, length: int):
     """Links (a, b) between the sets of every task in a bin."""
     def work(table: pa.Table) -> pa.Table:
         tasks: dict[int, tuple[dict, dict]] = {}
         for batch in table.to_batches():
             owner, task, side = (batch[name].to_pylist() for name in ("set_id", "task", "side"))
-            for row, shingles in shingle_sets(batch["text"]):
+            for row, shingles in shingle_sets(batch["text"], length):
                 if len(shingles) and set_id(shingles) == owner[row]:
                     tasks.setdefault(task[row], ({}, {}))[side[row]][owner[row]] = shingles
         links = []
@@ -240,11 +261,11 @@ def _compare(percent: int):
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", key: str = "doc_id",
-                    percent: int = PERCENT) -> DataFrame:
+                    percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
-    Two documents are linked if ``percent`` of their distinct three-word
-    shingles (A-Z lower-cased) are common; a text of one or two words is one
+    Two documents are linked if ``percent`` of their distinct shingles, runs of
+    ``shingle`` words (A-Z lower-cased), are common; a shorter text is one
     shingle. ``component_id`` is the smallest key that links lead to. Null,
     empty and blank texts have no shingles and stand alone. Repeated rows give
     repeated results; a null key stays null and takes the smallest key of its
@@ -253,20 +274,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", ke
     docs = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
 
     def describe(column: pa.Array) -> list:
-        found = [(len(shingles), set_id(shingles)) for _, shingles in shingle_sets(column)]
+        found = [(len(shingles), set_id(shingles)) for _, shingles in shingle_sets(column, shingle)]
         return [pa.array([n for n, _ in found], pa.int64()), pa.array([own for _, own in found], pa.int64())]
 
     folder = work_dir(spark, "jaccard-join")
     texts.add_columns(docs, "n bigint, set_id bigint", describe, "text", ["doc_id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     distinct = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
-    blocks = components(_shared_parts(docs, "text", percent)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
+    blocks = components(_shared_parts(docs, "text", percent, shingle)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
     _cells(distinct.join(blocks, "set_id"), percent).write.parquet(f"{folder}/tasks")
     tasks = spark.read.parquet(f"{folder}/tasks")
     bins = max(1, math.ceil((tasks.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
     # Both sides grow with the corpus, so the plan is the same at every size.
     links = docs.hint("merge").join(tasks, "doc_id").select("text", "set_id", "task", "side", F.pmod("task", F.lit(bins)).alias("bucket"))
-    linked = components(buckets.meet(links, _compare(percent), "a bigint, b bigint"))
+    linked = components(buckets.meet(links, _compare(percent, shingle), "a bigint, b bigint"))
     classes = distinct.join(linked, distinct.set_id == linked.node, "left") \
         .select(distinct.set_id, "n", "doc_id", F.coalesce("component", distinct.set_id).alias("component"))
     least = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -275,14 +296,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", ke
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the smallest ``doc_id``.
 
     Of rows repeated in id and text one stays. Rows without an id stay, as do
     texts without shingles.
     """
     folder = work_dir(spark, "deduplicate")
-    near_duplicates(spark, docs).write.parquet(folder)
+    near_duplicates(spark, docs, percent=percent, shingle=shingle).write.parquet(folder)
     found = spark.read.parquet(folder)
     kept = docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
     repeated = found.where("doc_id is not null and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
