@@ -173,6 +173,20 @@ def test_mix_meets_targets(spark, odd_docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(spark, odd_docs).collect()))
 
 
+def test_mixed_texts_hold_the_words_taken(spark, odd_docs):
+    expected = Counter()
+    for row in mixing.mix(spark, odd_docs).collect():
+        words = WORD.findall(row.text or "")
+        for first in range(0, row.taken, max(1, len(words))):
+            expected[row.doc_id, row.source, tuple(words[:row.taken - first])] += 1
+    result = corpus_pipeline.mixed_sources(spark, odd_docs, "")
+    found = result.collect()
+    assert Counter((row.doc_id, row.source, tuple(WORD.findall(row.text))) for row in found) == expected
+    assert result.columns == odd_docs.columns and max(expected.values()) > 1
+    texts = {row.text for row in odd_docs.collect() if row.text}
+    assert all(any(text.startswith(row.text) for text in texts) for row in found)
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Addresses and numbers are invented; 4111... is the usual test card number.
     text = "é mail a.b@x.example.org, or 10.0.0.256 10.0.0.25, card 4111 1111 1111 1111, tel +1 (555) 010-0199; 4111111111111112"

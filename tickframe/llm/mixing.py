@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickframe.llm import texts
 from tickframe.session import checkpoint_root, work_dir
 
 MAX_EPOCHS = 3
@@ -104,3 +105,24 @@ def mix(spark: SparkSession, docs: DataFrame, text: str = "text", source: str =
     cut = planned.where(order == 0).withColumn("more", F.greatest(F.least(room, F.col("size")), F.lit(0)))
     return sure.unionByName(cut).select("kept.*", "size", "source_size", "target",
                                         (F.col("whole") * F.col("size") + F.col("more")).cast("bigint").alias("taken"))
+
+
+def _first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its ``n``-th word."""
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
+
+
+def repeated(spark: SparkSession, docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
+             weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+    """The mix itself: each document as often as mix() takes it, with the columns of ``docs``.
+
+    Documents taken 0 times are left out. Where a repetition is taken in part,
+    its text ends with the last word taken.
+    """
+    taken = mix(spark, texts.set_apart(docs), f"doc_{text}", f"doc_{source}", f"doc_{key}", weights, max_epochs, seed)
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    rows = taken.where("taken > 0").withColumn("earlier", F.explode(F.sequence(F.lit(0), times - 1)))
+    left = F.col("taken") - F.col("earlier") * F.col("size")
+    value = F.col(f"doc_{text}")
+    return texts.restored(rows.withColumn(f"doc_{text}", F.when(left < F.col("size"), _first_words(value, left)).otherwise(value)), docs.columns)
