@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickframe.llm import (chat, decontaminate, jaccard_join, language_id, licences, mixing, personal_data, quality,
-                           suffix_dedup, warc)
+                           queries, suffix_dedup, warc)
 from tickframe.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -233,6 +233,14 @@ def test_best_branches_of_reply_trees(spark):
     assert found[0].learned == control and found[1].learned == "low" and "</s>" not in found[0].written
 
 
+def test_turns_without_a_conversation_id_are_formatted(spark):
+    # The turns are made up for the test.
+    rows = [(None, 1, "user", "hello"), (None, 2, "assistant", "good day"), (7, 1, "user", "and"), (7, 2, "assistant", "so on"), (7, 3, "user", None)]
+    conversations = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    found = {row.conv_id: (row.n_turns, row.loss_chars) for row in queries.format_conversations(conversations).collect()}
+    assert found == {None: (2, 8), 7: (3, 5)}
+
+
 def test_operators_take_odd_rows_and_empty_tables(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, None), (None, "one two")], "item_id bigint, text string")
     for docs in (odd_docs, odd_docs.limit(0)):

@@ -63,7 +63,8 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The ``branches`` best paths from root to leaf of each tree, formatted.
 
     ``messages`` has tree, node, parent, role, text and score; node is unique
-    in its tree, and a message whose parent is null or unknown is a root. A
+    in its tree, and a message whose parent is null or unknown is a root.
+    Messages whose tree is null form one tree, which stays null. A
     path's score is the mean of its messages' (null counts as 0); ties go to
     the smaller leaf. Null roles and texts are empty. Columns of other names
     are ignored; an empty table gives an empty result.
@@ -73,7 +74,8 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     texts that a model is to learn, those of the assistant.
     """
     checkpoint_root(messages.sparkSession)
-    rows = messages.select("tree", F.col("node").cast("string"), F.col("parent").cast("string"), F.coalesce("role", F.lit("")).alias("role"),
+    # A struct around a null is equal to another one, so that such messages meet in joins.
+    rows = messages.select(F.struct("tree").alias("tree"), F.col("node").cast("string"), F.col("parent").cast("string"), F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     reached, jumps = _reach(rows)
     leaves = reached.join(rows.select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
@@ -86,7 +88,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         path = path.unionByName(above).checkpoint()
     turns = path.join(rows.select("tree", "node", "role", "text"), ["tree", "node"]).groupBy("tree", "leaf") \
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-    return chosen.join(turns, ["tree", "leaf"]).select("tree", "leaf", "rank", "score", F.col("length").alias("n_turns"),
+    return chosen.join(turns, ["tree", "leaf"]).select("tree.tree", "leaf", "rank", "score", F.col("length").alias("n_turns"),
                                                        F.flatten(F.transform("turns", _segments)).alias("segments"))
 
 
