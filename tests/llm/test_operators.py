@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -207,6 +208,28 @@ def test_licence_notices(spark):
     assert stated[0][1][notice.start:notice.end] == "Released under the MIT License."
 
 
+def test_wrapped_licence_headers(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    headers = {"gpl": gnu.format(""), "agpl": gnu.format("Affero "), "lgpl": gnu.format("Lesser "),
+               "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+               "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"}
+    rows, expected = _corpus(9, 50), {}
+    for family, header in headers.items():
+        for mark, width in (("", 72), (" * ", 60), ("# ", 40), ("", 1000)):
+            expected[len(rows)] = family, textwrap.fill(header, width, initial_indent=mark, subsequent_indent=mark)
+            rows.append((len(rows), f"a file\n{mark}\n{expected[len(rows)][1]}\n\nand its text"))
+    twice = "Released under the MIT License."
+    rows.append((len(rows), f"{twice}\n{twice}"))
+    found = {row.doc_id: row for row in licences.scan(spark, _docs(spark, rows)).collect()}
+    assert {key: row.licences for key, row in found.items() if row.licences} \
+        == {key: [family] for key, (family, _) in expected.items()} | {rows[-1][0]: ["mit"]}
+    for key, (family, header) in expected.items():
+        stated = "".join(found[key].text[notice.start:notice.end] for notice in found[key].notices)
+        assert stated in header and (not family.endswith("gpl") or "redistribute" in stated)
+    assert len(found[rows[-1][0]].notices) == 2
+
+
 def test_archives_round_trip(spark, scratch):
     shared = "<p>é" * 60
     pages = [(1, "http://a.example/ b", "short"), (2, None, "short"), (5, "u", shared), (3, "u", shared), (4, "u", None), (6, "u", "a\r\n\r\nWARC/1.1\r\n"), (None, "u", shared)]

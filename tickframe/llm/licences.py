@@ -1,15 +1,17 @@
 """Finds paragraphs that state a licence, by a trained classifier and a comparison with templates.
 
 A multinomial logistic regression over hashed word and word-pair counts
-scores every paragraph for each licence family and for ``none``. It is fitted
+scores lines of text for each licence family and for ``none``. It is fitted
 on notices made from the templates and on a bounded sample of the corpus's own
-paragraphs. A paragraph counts as a licence only if its family's score passes
-a threshold calibrated on held-out paragraphs, and if enough of one of the
-family's template notices stands in it.
+lines. Lines of a paragraph count as a licence only if enough of a template
+notice stands in them, however it is wrapped, and if their score passes a
+threshold calibrated on held-out lines.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,13 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import texts
 
+_GNU_HEADER = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+               "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version")
+_GNU_TERMS = "under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+
 #: Notices by which works state their licence.
 TEMPLATES = {
-    "agpl": ["licensed under the GNU Affero General Public License, version 3"],
+    "agpl": ["licensed under the GNU Affero General Public License, version 3", _GNU_TERMS.format("Affero "), _GNU_HEADER.format("Affero ", "3")],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -31,19 +37,20 @@ TEMPLATES = {
     "cc-by-sa": ["Licensed under CC BY-SA 4.0",
                  "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "gpl": ["licensed under the GNU General Public License, version 3", "licensed under the GNU General Public License, version 2",
-            "under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "lgpl": ["licensed under the GNU Lesser General Public License, version 3"],
+            _GNU_TERMS.format(""), _GNU_HEADER.format("", "3"), _GNU_HEADER.format("", "2")],
+    "lgpl": ["licensed under the GNU Lesser General Public License, version 3", _GNU_TERMS.format("Lesser "),
+             _GNU_HEADER.format("Lesser ", "3"), _GNU_HEADER.format("Lesser ", "2.1")],
     "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
     "mpl-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 FAMILIES = ["none", *sorted(TEMPLATES)]
 
 BUCKETS = 1 << 16
-#: Documents whose paragraphs are examples of text without a licence.
+#: Documents whose lines are examples of text without a licence.
 TRAIN_DOCS = 400
-#: Share of a template's word pairs that the paragraph must hold.
+#: Share of a template's word pairs that its lines must hold.
 MIN_TEMPLATE_SHARE = 0.8
-#: Share of held-out paragraphs without a licence that may pass the threshold.
+#: Share of held-out lines without a licence that may pass the threshold.
 MAX_FALSE_SHARE = 0.001
 
 FIELDS = "licences array<string>, notices array<struct<start: int, end: int, family: string, score: double>>"
@@ -51,10 +58,10 @@ _NOTICES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("fam
 
 
 def features(chunk: texts.Chunk) -> tuple[np.ndarray, ...]:
-    """Paragraphs (start, end) that have a word, their first features, and all word and word-pair hashes in order.
+    """Lines (start, end) that have a word, their first features, and all word and word-pair hashes in order.
 
     Each word gives two features, itself and the pair that it begins; the
-    last word of a paragraph pairs with an end mark.
+    last word of a line pairs with an end mark.
     """
     start, end = texts.runs(chunk.data != 0x0A, chunk.offsets)
     words = texts.words(chunk, texts.IS_WORD)
@@ -66,8 +73,65 @@ def features(chunk: texts.Chunk) -> tuple[np.ndarray, ...]:
     return start[worded], end[worded], 2 * first[worded], np.stack([words.hash, pairs], axis=1).ravel()
 
 
+class Stated(NamedTuple):
+    """A template found in lines ``first`` to ``last`` of a chunk: the share of its word pairs there, how many, and its family."""
+
+    share: float
+    pairs: int
+    owner: int
+    first: int
+    last: int
+
+
+def _stated(chunk: texts.Chunk, lines: tuple[np.ndarray, ...], known: list[np.ndarray], owners: list[int]) -> list[Stated]:
+    """Templates that stand in paragraphs, wrapped in any way.
+
+    A paragraph is a block of lines with words; between them, line breaks and
+    the marks of comments count as white space, as all marks do.
+    """
+    start, end, first, hashes = lines
+    if not len(start):
+        return []
+    words = hashes[::2]
+    line = np.repeat(np.arange(len(start)), np.diff(np.append(first, len(hashes))) // 2)
+    row = np.searchsorted(chunk.offsets, start, "right")
+    paragraph = np.cumsum(np.append(True, (start[1:] != end[:-1] + 1) | (row[1:] != row[:-1])))[line]
+    pairs = texts.mix(words[:-1] * np.uint64(3) + words[1:])
+    every = np.unique(np.concatenate(known))
+    hits = np.flatnonzero((every[np.minimum(np.searchsorted(every, pairs), len(every) - 1)] == pairs) & (paragraph[1:] == paragraph[:-1]))
+    found = []
+    for notice, owner in zip(known, owners, strict=True):
+        at = hits[np.isin(pairs[hits], notice)]
+        apart = (paragraph[at[1:]] != paragraph[at[:-1]]) | ((line[at[1:]] != line[at[:-1]]) & (np.diff(at) > len(notice)))
+        groups = np.split(at, np.flatnonzero(apart) + 1)
+        while groups:
+            group = groups.pop()
+            if len(group) < MIN_TEMPLATE_SHARE * len(notice):
+                continue
+            names = pairs[group]
+            n = len(np.unique(names))
+            if n < MIN_TEMPLATE_SHARE * len(notice):
+                continue
+            # The last place from which all pairs follow, and where they are complete.
+            begin = len(group) - 1 - np.unique(names[::-1], return_index=True)[1].max()
+            stop = begin + np.unique(names[begin:], return_index=True)[1].max()
+            top, bottom = int(line[group[begin]]), int(line[group[stop] + 1])
+            found.append(Stated(n / len(notice), n, owner, top, bottom))
+            groups += [group[line[group] < top], group[line[group] > bottom]]
+    return found
+
+
+def _best(found: list[Stated]) -> list[Stated]:
+    """The most complete of templates that share lines, in order of place."""
+    chosen: list[Stated] = []
+    for one in sorted(found, reverse=True):
+        if all(one.last < other.first or one.first > other.last for other in chosen):
+            chosen.append(one)
+    return sorted(chosen, key=lambda one: one.first)
+
+
 def _scores(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Class probabilities of each paragraph; features count by their mean."""
+    """Class probabilities of each line; features count by their mean."""
     if not len(first):
         return np.zeros((0, len(FAMILIES)))
     at = (hashes >> np.uint64(48)).astype(np.int64)
@@ -94,7 +158,7 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 60, rate: float = 4.0
     """Weights, threshold and template word pairs; the examples from ``docs`` are ``TRAIN_DOCS`` whole texts."""
     random = np.random.default_rng(5)
     plain = _sample(docs, text)
-    known = [{int(h) for h in features(next(texts.chunks(pa.array([notice]))))[3][1:-1:2]}
+    known = [np.unique(features(next(texts.chunks(pa.array([notice]))))[3][1:-1:2])
              for family in FAMILIES[1:] for notice in TEMPLATES[family]]
     owners = [i for i, family in enumerate(FAMILIES) if i for _ in TEMPLATES[family]]
     background = [word for value in plain[:50] for word in value.split()[:200]] or ["text"]
@@ -106,22 +170,19 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 60, rate: float = 4.0
                 cut = random.integers(0, len(around) + 1)
                 examples.append(" ".join([*around[:cut], notice, *around[cut:]]))
                 labels.append(i)
-    for value in plain:
-        for paragraph in filter(str.strip, value.split("\n")):
-            examples.append(paragraph)
-            labels.append(0)
+    for chunk in texts.chunks(pa.array(plain, pa.string())):
+        lines = features(chunk)
+        stated = {one.first: one for one in _best(_stated(chunk, lines, known, owners))}  # the corpus may state licences itself
+        i = 0
+        while i < len(lines[0]):
+            last, owner = (stated[i].last, stated[i].owner) if i in stated else (i, 0)
+            examples.append(chunk.data[lines[0][i]:lines[1][last]].tobytes().decode().replace("\n", " "))
+            labels.append(owner)
+            i = last + 1
     column = pa.array(examples, pa.string())
     parts = [features(chunk)[2:] for chunk in texts.chunks(column)]
     first = np.concatenate([part[0] + sum(len(p[1]) for p in parts[:i]) for i, part in enumerate(parts)])
     hashes, target = np.concatenate([part[1] for part in parts]), np.array(labels)
-    if len(first) != len(target):  # paragraphs of marks alone have no features
-        worded = [i for i, value in enumerate(examples) if len(features(next(texts.chunks(pa.array([value]))))[0])]
-        target = target[worded]
-    pairs = [set(part.tolist()) for part in np.split(hashes[1::2], first[1:] // 2)]
-    for i in np.flatnonzero(target == 0):  # the corpus may state licences itself
-        for owner, notice in zip(owners, known, strict=True):
-            if len(notice & pairs[i]) >= MIN_TEMPLATE_SHARE * len(notice):
-                target[i] = owner
     held = np.arange(len(target)) % 5 == 0
     at, row = (hashes >> np.uint64(48)).astype(np.int64), np.repeat(np.arange(len(target)), np.diff(np.append(first, len(hashes))))
     scale = 1 / np.sqrt(np.bincount(row))
@@ -141,29 +202,26 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 60, rate: float = 4.0
 def _notices(chunk: texts.Chunk, model: dict) -> list[list[dict]]:
     """Licence notices of each text, their places counted in code points."""
     found: list[list[dict]] = [[] for _ in range(chunk.rows)]
-    start, end, first, hashes = features(chunk)
-    scores = _scores(first, hashes, model["weights"])
+    start, end, first, hashes = lines = features(chunk)
     last = np.append(first[1:], len(hashes))
-    for i in np.flatnonzero(1 - scores[:, 0] >= model["threshold"]).tolist():
-        pairs = set(hashes[first[i] + 1:last[i]:2].tolist())
-        shares = [(len(notice & pairs) / len(notice), scores[i, owner], owner)
-                  for owner, notice in zip(model["owners"], model["templates"], strict=True)]
-        best, score, owner = max(shares)
-        if best >= MIN_TEMPLATE_SHARE:
-            row = int(np.searchsorted(chunk.offsets, start[i], "right")) - 1
-            before = chunk.data[chunk.offsets[row]:start[i]]
+    for one in _best(_stated(chunk, lines, model["templates"], model["owners"])):
+        scores = _scores(np.zeros(1, np.int64), hashes[first[one.first]:last[one.last]], model["weights"])[0]
+        if 1 - scores[0] >= model["threshold"]:
+            opens, closes = start[one.first], end[one.last]
+            row = int(np.searchsorted(chunk.offsets, opens, "right")) - 1
+            before = chunk.data[chunk.offsets[row]:opens]
             begin = int(np.count_nonzero((before & 0xC0) != 0x80))
-            length = int(np.count_nonzero((chunk.data[start[i]:end[i]] & 0xC0) != 0x80))
-            found[row].append({"start": begin, "end": begin + length, "family": FAMILIES[owner], "score": float(score)})
+            length = int(np.count_nonzero((chunk.data[opens:closes] & 0xC0) != 0x80))
+            found[row].append({"start": begin, "end": begin + length, "family": FAMILIES[one.owner], "score": float(scores[one.owner])})
     return found
 
 
 def scan(spark: SparkSession, docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Documents with ``licences`` (families stated, sorted) and ``notices`` (the paragraphs that state them).
+    """Documents with ``licences`` (families stated, sorted) and ``notices`` (the lines that state them).
 
-    A paragraph is a line with a word; its place is given in code points, end
-    exclusive. If several families' templates stand in it, the one most
-    complete wins, then the better score. Null, empty and wordless texts state
+    A notice is one or more whole lines of a paragraph; its place is given in
+    code points, end exclusive. If several templates stand in a line, the one
+    most complete wins, then the longer one. Null, empty and wordless texts state
     no licence. Input columns named like a result give way to it; ``keep``
     limits the rest.
     """
