@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm import chat, decontaminate, jaccard_join, language_id, licences, mixing, quality, suffix_dedup, warc
+from tickframe.llm import (
+    chat,
+    decontaminate,
+    jaccard_join,
+    language_id,
+    licences,
+    mixing,
+    quality,
+    suffix_dedup,
+    vantage_trees,
+    warc,
+)
 from tickframe.llm import personal_data as personal_data_spans
 from tickframe.session import work_dir
 from tickframe.sources.tables import read_table
@@ -105,3 +116,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data_spans.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, among all others."""
+    rows = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return vantage_trees.nearest(rows, rows.where(F.col("vec_id") % 20 == 0)).withColumnRenamed("id", "vec_id")
