@@ -34,8 +34,8 @@ SHINGLE = 3
 PERCENT = 90
 #: Sizes of sets that are dealt into the same number of parts grow by this factor.
 CLASS_GROWTH = 1.5
-#: Text whose keys meet in one bucket, and shingles that are compared in one task.
-BUCKET_BYTES = 64 << 20
+#: Keys that meet in one bucket, and shingles that are compared in one task.
+BUCKET_KEYS = 1 << 20
 TASK_SHINGLES = 1 << 20
 
 BITMAP_WORDS = 64
@@ -108,19 +108,24 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
         upper, number = max(upper + 1, int(upper * CLASS_GROWTH)), number + 1
 
 
-def _keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share one if they are similar enough."""
+@cache
+def _dealings(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """How a set of this size is dealt: for each class, the shingles that can differ, the parts and a seed."""
     found = []
-    for number, upper in size_classes(len(shingles), percent):
+    for number, upper in size_classes(size, percent):
         differing = (100 - percent) * 2 * upper // (100 + percent)
-        parts = n_parts(differing, upper / CLASS_GROWTH * percent / 100)
-        found.append(part_keys(shingles, differing, parts, number * 0x51ED2701))
-    return np.concatenate(found)
+        found.append((differing, n_parts(differing, upper / CLASS_GROWTH * percent / 100), number * 0x51ED2701))
+    return found
+
+
+def _keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets share one if they are similar enough."""
+    return np.concatenate([part_keys(shingles, *dealing) for dealing in _dealings(len(shingles), percent)])
 
 
-def _shared_parts(docs: DataFrame, text: str, percent: int, length: int) -> DataFrame:
+def _shared_parts(docs: DataFrame, text: str, n_keys: int, percent: int, length: int) -> DataFrame:
     """Edges (a, b) between sets that share a part; each group of sets hangs on its smallest."""
-    count = buckets.n_buckets(docs, text, BUCKET_BYTES)
+    count = max(1, math.ceil(n_keys / BUCKET_KEYS))
 
     def emit(batches):
         for batch in batches:
@@ -274,14 +279,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", ke
     docs = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
 
     def describe(column: pa.Array) -> list:
-        found = [(len(shingles), set_id(shingles)) for _, shingles in shingle_sets(column, shingle)]
-        return [pa.array([n for n, _ in found], pa.int64()), pa.array([own for _, own in found], pa.int64())]
+        found = [(n := len(shingles), set_id(shingles), sum(parts for _, parts, _ in _dealings(n, percent)) if n else 0)
+                 for _, shingles in shingle_sets(column, shingle)]
+        return [pa.array(values, pa.int64()) for values in (zip(*found, strict=True) if found else ((), (), ()))]
 
     folder = work_dir(spark, "jaccard-join")
-    texts.add_columns(docs, "n bigint, set_id bigint", describe, "text", ["doc_id"]).write.parquet(f"{folder}/sets")
+    texts.add_columns(docs, "n bigint, set_id bigint, n_keys bigint", describe, "text", ["doc_id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     distinct = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
-    blocks = components(_shared_parts(docs, "text", percent, shingle)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
+    n_keys = sets.agg(F.sum("n_keys")).first()[0] or 0
+    blocks = components(_shared_parts(docs, "text", n_keys, percent, shingle)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
     _cells(distinct.join(blocks, "set_id"), percent).write.parquet(f"{folder}/tasks")
     tasks = spark.read.parquet(f"{folder}/tasks")
     bins = max(1, math.ceil((tasks.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
