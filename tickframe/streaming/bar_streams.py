@@ -10,7 +10,8 @@ Current bars are upserted per micro-batch: the batch is reduced to the best
 version of each (sym, trade_date) it carries and written to its batch folder;
 the current table keeps, per key, the best version over all batches, with the
 same choice as the batch job. No unbounded per-key state is kept in the
-stream itself.
+stream itself. ``compact_bars`` writes that choice once, so that reads stay fast
+as batches accumulate.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.operators import bars as bar_ops
 from tickframe.operators.stats import summary_stats
 from tickframe.sources.tables import BAR_COLUMNS
+from tickframe.streaming import compaction
 from tickframe.streaming.batches import BARS_SCHEMA, landing_stream, latest_per_key, read_batches, write_batch
 
 SUMMARY_COLUMNS = ["n", "min_price", "max_price", "mean_price", "min_volume", "max_volume", "mean_volume"]
@@ -64,5 +66,13 @@ def start_latest_bars(spark: SparkSession, landing: str, target: str, checkpoint
 
 def current_bars(spark: SparkSession, target: str) -> DataFrame:
     """The current version of every (sym, trade_date) delivered so far."""
-    return bar_ops.latest_bars(read_batches(spark, target, BARS_SCHEMA).select(*BAR_COLUMNS))
+    return bar_ops.latest_bars(compaction.read(spark, target, BARS_SCHEMA))
 
+
+def compact_bars(spark: SparkSession, target: str) -> DataFrame:
+    """Rewrite the batches so far as one table without superseded versions; returns that table.
+
+    The stream may go on meanwhile and afterwards, and ``current_bars`` gives
+    the same rows before and after.
+    """
+    return compaction.compact(spark, target, BARS_SCHEMA, bar_ops.latest_bars).select(*BAR_COLUMNS)
