@@ -36,11 +36,15 @@ def test_append_twice_doubles(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == 2
 
 
-def test_merge_files_selects_by_substring(spark, scratch):
+def test_merge_files_stores_plain_lines_and_lists_them(spark, scratch):
     got = sinks.merge_files(lines_df(spark), "2026-11-", f"{scratch}/m")
-    assert sorted((r["file_name"], r["line_no"]) for r in got.collect()) == [
-        ("d/2026-11-02/a.csv", 1), ("d/2026-11-02/a.csv", 2), ("d/2026-11-02/b.csv", 1)]
-    assert len(glob.glob(f"{scratch}/m/part-*")) == 1
+    assert sorted(map(tuple, got.collect())) == LINES[:3]
+    parts = glob.glob(f"{scratch}/m/text/part-*")
+    assert len(parts) == 1
+    with open(parts[0], "rb") as file:
+        assert file.read() == "Sym,Date\nA,2026-11-02\r\né,x\n".encode()
+    assert sinks.merge_files(lines_df(spark), "", f"{scratch}/all", files=2).count() == 4
+    assert sum(os.path.getsize(part) for part in glob.glob(f"{scratch}/all/text/part-*")) == sum(len(line.encode()) + 1 for *_, line in LINES)
 
 
 def test_file_inventory_counts_bytes(spark, scratch):

@@ -86,16 +86,23 @@ def merge_versions(stored: DataFrame, file_bars: DataFrame) -> DataFrame:
     beats a bars row; file rows by larger file_name then line_no; bars rows
     by VERSION_ORDER.
     """
-    from_files = file_bars.select(
-        *QUOTE_COLUMNS, F.lit("file").alias("source"), file_delivery_time(F.col("file_name")).alias("delivered_at"),
-        F.lit(None).cast("string").alias("feed"), "file_name", "line_no")
-    # "file" is greater than "bars", so the source itself ranks them.
-    order = [F.col(c).alias(f"_o_{c}") for c in ("delivered_at", "source", "file_name", "line_no", *VERSION_ORDER)]
     payload = [c for c in stored.columns if c not in ("sym", "trade_date")]
-    merged = _pick_max(stored.unionByName(from_files), ["sym", "trade_date"], order, payload)
+    merged = _pick_max(stored.unionByName(file_versions(file_bars)), ["sym", "trade_date"], version_rank(), payload)
     return merged.select(*stored.columns)
 
 
+def file_versions(file_bars: DataFrame) -> DataFrame:
+    """Loaded quote-file bars in the layout of the merged table."""
+    return file_bars.select(
+        *QUOTE_COLUMNS, F.lit("file").alias("source"), file_delivery_time(F.col("file_name")).alias("delivered_at"),
+        F.lit(None).cast("string").alias("feed"), "file_name", "line_no")
+
+
+def version_rank() -> list[Column]:
+    """What ranks the versions of a bar in a merged table; "file" is greater than "bars", so the source itself ranks them."""
+    return [F.col(c).alias(f"_o_{c}") for c in ("delivered_at", "source", "file_name", "line_no", *VERSION_ORDER)]
+
+
 def index_quotes(index_rows: DataFrame) -> DataFrame:
     """Index rows in the canonical quote layout.
 

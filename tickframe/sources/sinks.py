@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -64,30 +63,27 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-MERGED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
-                              T.StructField("line_no", T.IntegerType()),
-                              T.StructField("line", T.StringType())])
-
-
 # Lines per output file of a compaction: few files, none too large for one task.
 LINES_PER_COMPACT_FILE = 5_000_000
 
 
 def merge_files(lines: DataFrame, substring: str, path: str, files: int | None = None) -> DataFrame:
-    """Compact the lines of every file whose path contains ``substring`` into a few files.
+    """Put the lines of every file whose path contains ``substring`` together in a few text files.
 
-    The empty substring selects every file. The output is a JSON-lines text
-    dataset of ``files`` files (by default one per LINES_PER_COMPACT_FILE
-    selected lines); each record keeps its source file and line number, and
-    files and lines stay in order across the parts. Returns the dataset read back.
+    The empty substring selects every file. ``path/text`` gets the plain lines,
+    each followed by a newline, in ``files`` files (by default one per
+    LINES_PER_COMPACT_FILE selected lines); lines of one source file keep their
+    order. Text can't say where a line came from, so ``path/contents`` lists
+    the stored lines with their file_name and line_no; that list is returned.
     """
     spark = lines.sparkSession
     selected = lines.where(F.col("file_name").contains(substring)) if substring else lines
-    selected = selected.select("file_name", "line_no", "line")
-    n = files or max(1, -(-selected.count() // LINES_PER_COMPACT_FILE))
-    (selected.repartitionByRange(n, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-     .write.mode("overwrite").json(path))
-    return spark.read.schema(MERGED_SCHEMA).json(path)
+    selected.select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{path}/contents")
+    contents = spark.read.schema("file_name STRING, line_no INT, line STRING").parquet(f"{path}/contents")
+    n = files or max(1, -(-contents.count() // LINES_PER_COMPACT_FILE))
+    (contents.repartitionByRange(n, "file_name", "line_no").sortWithinPartitions("file_name", "line_no").select("line")
+     .write.mode("overwrite").option("lineSep", "\n").text(f"{path}/text"))
+    return contents
 
 
 def append_rows(rows: DataFrame, path: str, fmt: str = "parquet", encoding: str = "UTF-8") -> None:

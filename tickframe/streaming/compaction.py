@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 _COMPLETE = "_SUCCESS"
 
 
-def _complete_folders(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
     """Number and path of the folders ``prefix<number>...`` under ``root`` whose write has ended, in order."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,7 +37,7 @@ def _complete_folders(spark: SparkSession, root: str, prefix: str) -> list[tuple
 
 
 def _newest_snapshot(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    return max(_complete_folders(spark, f"{root}/_snapshots", "through="), default=(-1, None))
+    return max(complete_folders(spark, f"{root}/_snapshots", "through="), default=(-1, None))
 
 
 def compacted_through(spark: SparkSession, root: str) -> int:
@@ -48,7 +48,7 @@ def compacted_through(spark: SparkSession, root: str) -> int:
 def read(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All rows that may still count: those of the newest snapshot and of the complete batches after it."""
     through, snapshot = _newest_snapshot(spark, root)
-    folders = [folder for number, folder in _complete_folders(spark, root, "batch_id=") if number > through]
+    folders = [folder for number, folder in complete_folders(spark, root, "batch_id=") if number > through]
     folders += [snapshot] if snapshot else []
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
@@ -62,7 +62,7 @@ def compact(spark: SparkSession, root: str, schema: str, choose: Callable[[DataF
     writing is left for the next compaction, as is everything after it.
     """
     through, snapshot = _newest_snapshot(spark, root)
-    done = {number for number, _ in _complete_folders(spark, root, "batch_id=")}
+    done = {number for number, _ in complete_folders(spark, root, "batch_id=")}
     last = through
     while last + 1 in done:
         last += 1
