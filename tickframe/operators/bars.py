@@ -38,9 +38,11 @@ def validate_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per (bar, broken rule); bars that break no rule give none.
 
     The instrument lookup is a left join on the exact symbol, so unknown
-    and delisted symbols are found in one pass over the bars.
+    and delisted symbols are found in one pass over the bars. A symbol that is
+    listed more than once counts as delisted when its last listing is.
     """
-    known = instruments.select(F.col("sym"), F.col("delisted_on"), F.lit(True).alias("_known"))
+    last = F.max(F.struct(F.col("delisted_on").isNull(), "delisted_on"))["delisted_on"]
+    known = instruments.groupBy("sym").agg(last.alias("delisted_on"), F.lit(True).alias("_known"))
     rows = bars.select("sym", "trade_date", "feed", "received_at", "close", "high", "low",
                        "volume").join(known, "sym", "left")
     c, h, lo = F.col("close"), F.col("high"), F.col("low")
