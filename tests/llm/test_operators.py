@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import pytest
@@ -199,6 +200,50 @@ def test_personal_data_spans_and_redaction(spark):
     assert redacted[1].startswith("é mail [email], or ") and "[card], tel [phone]" in redacted[1] and redacted[2] is None
 
 
+def _base_by_hand(text: str) -> list[tuple[int, str, int]]:
+    """(start, kind, end) of valid base matches, in the order of find()."""
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
+
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    valid = {"email": lambda found: True, "ip": lambda found: all(int(part) < 256 for part in found.split(".")),
+             "card": lambda found: 12 <= len(re.sub("[^0-9]", "", found)) <= 19 and luhn(re.sub("[^0-9]", "", found)),
+             "phone": lambda found: 9 <= len(re.sub("[^0-9]", "", found)) <= 15}
+    spans = [(match.start(), place, match.end(), kind) for place, (kind, pattern) in enumerate(patterns.items())
+             for match in re.finditer(pattern, text) if valid[kind](match.group())]
+    return [(start, kind, end) for start, _, end, kind in sorted(spans)]
+
+
+def test_base_spans_match_plain_patterns_in_texts_of_any_length(spark):
+    # Pieces of addresses and numbers, all invented, thrown together so that matches touch, fail and follow each other.
+    draw = random.Random(8)
+    parts = ["a.b@x.example", "@", "10.0.0.7", "256.1.1.1", "4111 1111 1111 1111", "+1 (555) 010-0199", "+", "12", "7.5", "-", ".", " ", ", ", "\n", "(", ") ",
+             " word ", "é", " [at] ", "|", "%", "5500-0000-0000-0004"]
+    rows = [(i, "".join(draw.choice(parts) for _ in range(size))) for i, size in enumerate([3, 10, 30] * 30 + [2000, 6000])]
+    got = {row.doc_id: [(span.start, span.kind, span.end) for span in row.spans]
+           for row in _docs(spark, rows).select("doc_id", personal_data.base_spans(F.col("text")).alias("spans")).collect()}
+    assert got == {key: _base_by_hand(text) for key, text in rows}
+
+
+def test_time_for_personal_data_grows_with_the_text(spark):
+    text = ", ".join(f"item {i} 555010{i:06}" for i in range(60_000))
+    started = time.monotonic()
+    assert len(_docs(spark, [(1, text)]).select(personal_data.base_spans(F.col("text")).alias("spans")).first().spans) == len(_base_by_hand(text))
+    assert time.monotonic() - started < 60
+
+
+def test_personal_data_in_other_forms(spark):
+    # All names, addresses and numbers are invented.
+    names = [f"{first}.{last}" for first in ("ana", "bo", "cy", "di", "ed") for last in ("ash", "birch", "cedar", "elm", "fir", "oak", "pine", "yew")]
+    rows = [(i, f"Order {i} of 12 parts came in 2019. Please mail {name}@post{i}.example or phone +1 (555) 010-{i:04} today.") for i, name in enumerate(names * 3)]
+    rows += [(1000, "Please mail jane(at)corp.example today."), (1001, "Please phone (555) 010-9999 today."), (1002, "Order 7 of 12 parts came in 2019.")]
+    found = {row.doc_id: [row.text[span.start:span.end] for span in row.spans] for row in personal_data.find(spark, _docs(spark, rows)).where("doc_id >= 1000").collect()}
+    assert found[1000] == ["jane(at)corp.example"] or found[1000] == ["jane(at)corp.example."]
+    assert [text.strip() for text in found[1001]] == ["(555) 010-9999"]
+    assert found[1002] == []
+
+
 def test_licence_notices(spark):
     plain = [(i, text) for i, text in _corpus(9, 50)]
     stated = [(100, "é first\nReleased under the MIT License.\nlast"), (101, "Licensed under CC BY-NC 4.0."), (102, None)]
