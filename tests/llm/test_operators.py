@@ -57,6 +57,20 @@ def test_near_duplicates_match_all_pairs(spark, seed, length, percent):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    end, start = ["x1", "x2", "x3", "x4"], ["y1", "y2", "y3", "y4"]
+    chain = [" ".join(words), " ".join(words[:96] + end), " ".join(start + words[4:96] + end)]
+    other = " ".join(f"u{i}" for i in range(50))
+    # The first and last text are linked through the one without an id; id 4 names a copy and a text of its own.
+    docs = _docs(spark, [(1, chain[0]), (None, chain[1]), (3, chain[2]), (4, chain[0]), (4, other), (4, other), (None, "one of its own")])
+    found = sorted(jaccard_join.near_duplicates(spark, docs).select("doc_id", "component_id").collect(), key=repr)
+    assert list(map(tuple, found)) == [(1, 1), (3, 1), (4, 1), (4, 4), (4, 4), (None, 1), (None, None)]
+    kept = {(row.doc_id, row.text) for row in jaccard_join.deduplicate(spark, docs).collect()}
+    assert kept == {(1, chain[0]), (4, other), (None, chain[1]), (None, "one of its own")}
+    assert jaccard_join.deduplicate(spark, docs).count() == 4
+
+
 def test_corpus_drops_copies_with_a_few_edits(spark):
     words = [f"w{i}" for i in range(200)]
     edited = [f"edit{i}" if i in (30, 80, 130, 180) else word for i, word in enumerate(words)]

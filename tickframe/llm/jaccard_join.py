@@ -23,7 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import buckets, texts
@@ -243,7 +243,7 @@ def _cells(members: DataFrame, percent: int) -> DataFrame:
     sides = tasks.select("block", "task", F.inline(sides))
     placed = members.join(sizes.select("block", "step", "ways"), ["block", "step"]) \
         .withColumn("cell", F.struct("step", F.pmod(F.xxhash64("set_id"), "ways").cast("int").alias("way")))
-    return placed.join(sides, ["block", "cell"]).select("doc_id", "set_id", "n", "task", "side")
+    return placed.join(sides, ["block", "cell"]).select("row_key", "set_id", "n", "task", "side")
 
 
 def _compare(percent: int, length: int):
@@ -265,18 +265,14 @@ def _compare(percent: int, length: int):
     return work
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", key: str = "doc_id",
-                    percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, so that ids may be missing or name several texts."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
-    Two documents are linked if ``percent`` of their distinct shingles, runs of
-    ``shingle`` words (A-Z lower-cased), are common; a shorter text is one
-    shingle. ``component_id`` is the smallest key that links lead to. Null,
-    empty and blank texts have no shingles and stand alone. Repeated rows give
-    repeated results; a null key stays null and takes the smallest key of its
-    component, or null if there is none.
-    """
-    docs = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
+
+def _linked(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n`` and ``component`` of each row of (doc_id, text); null without shingles."""
+    spark = docs.sparkSession
 
     def describe(column: pa.Array) -> list:
         found = [(n := len(shingles), set_id(shingles), sum(parts for _, parts, _ in _dealings(n, percent)) if n else 0)
@@ -284,37 +280,59 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", ke
         return [pa.array(values, pa.int64()) for values in (zip(*found, strict=True) if found else ((), (), ()))]
 
     folder = work_dir(spark, "jaccard-join")
-    texts.add_columns(docs, "n bigint, set_id bigint, n_keys bigint", describe, "text", ["doc_id"]).write.parquet(f"{folder}/sets")
+    texts.add_columns(docs.withColumn("row_key", _row_key(docs)), "n bigint, set_id bigint, n_keys bigint", describe, "text", ["doc_id", "row_key"]) \
+        .write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    distinct = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
+    distinct = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("row_key").alias("row_key"))
     n_keys = sets.agg(F.sum("n_keys")).first()[0] or 0
     blocks = components(_shared_parts(docs, "text", n_keys, percent, shingle)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
     _cells(distinct.join(blocks, "set_id"), percent).write.parquet(f"{folder}/tasks")
     tasks = spark.read.parquet(f"{folder}/tasks")
     bins = max(1, math.ceil((tasks.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
     # Both sides grow with the corpus, so the plan is the same at every size.
-    links = docs.hint("merge").join(tasks, "doc_id").select("text", "set_id", "task", "side", F.pmod("task", F.lit(bins)).alias("bucket"))
+    links = docs.select("text", _row_key(docs).alias("row_key")).hint("merge").join(tasks, "row_key") \
+        .select("text", "set_id", "task", "side", F.pmod("task", F.lit(bins)).alias("bucket"))
     linked = components(buckets.meet(links, _compare(percent, shingle), "a bigint, b bigint"))
     classes = distinct.join(linked, distinct.set_id == linked.node, "left") \
-        .select(distinct.set_id, "n", "doc_id", F.coalesce("component", distinct.set_id).alias("component"))
-    least = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = classes.join(least, "component").select("set_id", "n", "component_id")
-    return sets.join(named, ["set_id", "n"], "left") \
+        .select(distinct.set_id, "n", F.coalesce("component", distinct.set_id).alias("component"))
+    return sets.join(classes, ["set_id", "n"], "left").select("doc_id", "row_key", "n", "component")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", key: str = "doc_id",
+                    percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
+
+    Two documents are linked if ``percent`` of their distinct shingles, runs of
+    ``shingle`` words (A-Z lower-cased), are common; a shorter text is one
+    shingle. ``component_id`` is the smallest key that links lead to. Null,
+    empty and blank texts have no shingles and stand alone. Repeated rows give
+    repeated results; a null key stays null and takes the smallest key of its
+    component, or null if there is none.
+    """
+    folder = work_dir(spark, "near-duplicates")
+    _linked(docs.select(docs[key].alias("doc_id"), docs[text].alias("text")), percent, shingle).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "component", "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the smallest ``doc_id``.
 
-    Of rows repeated in id and text one stays. Rows without an id stay, as do
-    texts without shingles.
+    Of rows repeated in id and text one stays. Where an id names several texts,
+    each is judged by itself. Rows without an id stay, as do texts without
+    shingles.
     """
     folder = work_dir(spark, "deduplicate")
-    near_duplicates(spark, docs, percent=percent, shingle=shingle).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    kept = docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.where("doc_id is not null and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    _linked(docs.select("doc_id", "text"), percent, shingle).write.parquet(folder)
+    found = spark.read.parquet(folder).where("component is not null and doc_id is not null")
+    first = found.groupBy("component").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("first"))
+    rows = found.join(first, "component").groupBy("row_key").agg(F.count("*").alias("n"), F.first(F.col("row_key") == F.col("first")).alias("stays"))
+    keyed = docs.withColumn("_row_key", _row_key(docs))
+    kept = keyed.join(rows.where("not stays").select(F.col("row_key").alias("_row_key")), "_row_key", "left_anti")
+    repeated = rows.where("stays and n > 1").select(F.col("row_key").alias("_row_key"))
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(again)
+        return kept.select(*docs.columns)
+    again = kept.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    return kept.join(repeated, "_row_key", "left_anti").unionByName(again).select(*docs.columns)
