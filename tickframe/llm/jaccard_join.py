@@ -35,7 +35,7 @@ PERCENT = 90
 #: Sizes of sets that are dealt into the same number of parts grow by this factor.
 CLASS_GROWTH = 1.5
 #: Keys that meet in one bucket, and shingles that are compared in one task.
-BUCKET_KEYS = 1 << 20
+BUCKET_KEYS = 1 << 19
 TASK_SHINGLES = 1 << 20
 
 BITMAP_WORDS = 64
@@ -127,17 +127,25 @@ def _shared_parts(docs: DataFrame, text: str, n_keys: int, percent: int, length:
     """Edges (a, b) between sets that share a part; each group of sets hangs on its smallest."""
     count = max(1, math.ceil(n_keys / BUCKET_KEYS))
 
+    def packed_rows(keys: list[np.ndarray], owners: list[int]) -> Iterator[pa.RecordBatch]:
+        owner = np.repeat(np.array(owners, np.int64), [len(own) for own in keys])
+        for row in buckets.scatter(every := np.concatenate(keys), [every, owner], count):
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=["bucket", "keys", "owners"])
+
     def emit(batches):
         for batch in batches:
-            keys, owners, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
+            keys, owners, seen, waiting = [], [], set(), 0
             for _, shingles in shingle_sets(batch.column(0), length):
                 if len(shingles) and (own := set_id(shingles)) not in seen:
                     seen.add(own)
                     keys.append(_keys(shingles, percent))
-                    owners.append(np.full(len(keys[-1]), own))
-            keys = np.concatenate(keys)
-            for row in buckets.scatter(keys, [keys, np.concatenate(owners)], count):
-                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=["bucket", "keys", "owners"])
+                    owners.append(own)
+                    waiting += len(keys[-1])
+                if waiting >= BUCKET_KEYS:
+                    yield from packed_rows(keys, owners)
+                    keys, owners, waiting = [], [], 0
+            if keys:
+                yield from packed_rows(keys, owners)
 
     def link(table: pa.Table) -> pa.Table:
         keys, owners = buckets.gather(table["keys"], np.uint64), buckets.gather(table["owners"], np.int64)
