@@ -2,10 +2,11 @@
 
 1. Each text becomes a set of shingle hashes. Texts with equal sets are one
    node from here on, however many copies there are.
-2. Two sets as similar as asked differ in few shingles. Dealt into more
-   parts than that, by hash, at least one part is equal in both. Sets
-   that share such a part, directly or through others, form a block; sets in
-   different blocks can't be linked.
+2. Two sets as similar as asked have most shingles in common. If both list
+   theirs from rare to frequent, they share one among the first of the lists,
+   as many as may be missing and one more. Sets that share such a shingle,
+   directly or through others, form a block; sets in different blocks can't be
+   linked. Passages that many texts hold come last and so join nothing.
 3. In a block, a tree over the sets holds in every node the OR of their token
    bitmaps and their range of sizes. Two trees, or a tree and itself, are
    descended together, and node pairs that can't overlap enough are dropped.
@@ -19,7 +20,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,9 @@ from tickframe.session import work_dir
 
 SHINGLE = 3
 PERCENT = 90
-#: Sizes of sets that are dealt into the same number of parts grow by this factor.
-CLASS_GROWTH = 1.5
+#: Shingles are counted by their first bits, so many, which is enough to tell frequent ones from rare ones.
+RARITY_BITS = 18
+_SLICES = 16
 #: Keys that meet in one bucket, and shingles that are compared in one task.
 BUCKET_KEYS = 1 << 19
 TASK_SHINGLES = 1 << 20
@@ -61,70 +62,53 @@ def set_id(shingles: np.ndarray) -> int:
     return int(texts.mix(np.array([texts.mix(shingles).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
-@cache
-def n_parts(differing: int, least: float) -> int:
-    """Parts for sets of ``least`` shingles or more, of which ``differing`` can differ.
+def _counted(shingles: np.ndarray) -> np.ndarray:
+    """The place of each shingle in the table of counts."""
+    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
-    The lower the similarity asked for, the fewer shingles a part has, and the
-    more parts stay empty. Parts are added until a set will hardly leave more
-    of them empty than there are to spare.
-    """
-    parts = differing + 2 + differing // 64
-    while parts < 4 * least:
-        empty = parts * math.exp(-least / parts)
-        if empty + math.sqrt(empty) <= parts - differing - 1:
-            break
-        parts += 1
-    return parts
 
+def _rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """The set's rarest shingles, of which two sets share one if they are similar enough."""
+    order = np.lexsort((shingles, counts[_counted(shingles)]))
+    return shingles[order[:len(shingles) + -len(shingles) * percent // 100 + 1]]
 
-def part_keys(shingles: np.ndarray, differing: int, parts: int, seed: int, depth: int = 0) -> np.ndarray:
-    """Keys of the set's parts; two sets that differ in at most ``differing`` shingles share a key.
 
-    There are more parts than can differ, with some to spare for parts that
-    are empty in both sets and have no key. A set with more empty parts than
-    that is also dealt anew, under another seed, as is every such partner.
-    """
-    spare = parts - differing - 1
-    part = texts.mix(shingles + np.uint64(seed)) % np.uint64(parts)
-    sums, filled = np.zeros(parts, np.uint64), np.zeros(parts, bool)
-    np.add.at(sums, part, texts.mix(shingles))
-    filled[part] = True
-    names = texts.mix(np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
-    keys = texts.mix(sums + names)
-    if parts - filled.sum() <= spare:
-        return keys[filled]
-    return keys if depth == 8 else np.concatenate([keys[filled], part_keys(shingles, differing, parts, int(names[0]), depth + 1)])
-
-
-def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
-    """Number and upper size of each class in which a set of this size can meet a larger partner, its own first."""
-    found, upper, number = [], 1, 0
-    while True:
-        if upper >= size:
-            found.append((number, upper))
-        if upper >= size * 100 // percent:
-            return found
-        upper, number = max(upper + 1, int(upper * CLASS_GROWTH)), number + 1
-
-
-@cache
-def _dealings(size: int, percent: int) -> list[tuple[int, int, int]]:
-    """How a set of this size is dealt: for each class, the shingles that can differ, the parts and a seed."""
-    found = []
-    for number, upper in size_classes(size, percent):
-        differing = (100 - percent) * 2 * upper // (100 + percent)
-        found.append((differing, n_parts(differing, upper / CLASS_GROWTH * percent / 100), number * 0x51ED2701))
-    return found
-
-
-def _keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share one if they are similar enough."""
-    return np.concatenate([part_keys(shingles, *dealing) for dealing in _dealings(len(shingles), percent)])
-
-
-def _shared_parts(docs: DataFrame, text: str, n_keys: int, percent: int, length: int) -> DataFrame:
-    """Edges (a, b) between sets that share a part; each group of sets hangs on its smallest."""
+def _described(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n`` and ``set_id`` of each row; then, from each task, slices of its counts of shingles."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            sizes, owners = [], []
+            for _, shingles in shingle_sets(batch.column(2), length):
+                np.add.at(counts, _counted(shingles), 1)
+                sizes.append(len(shingles))
+                owners.append(set_id(shingles))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(owners, pa.int64()),
+                                              pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=names)
+            id_type = batch.schema.field(0).type
+        if counts.any():
+            slices = [part.tobytes() for part in np.split(counts, _SLICES)]
+            yield pa.RecordBatch.from_arrays([pa.nulls(_SLICES, id_type), *(pa.nulls(_SLICES, pa.int64()) for _ in range(3)),
+                                              pa.array(range(_SLICES), pa.int32()), pa.array(slices, pa.binary())], names=names)
+
+    names = ["doc_id", "row_key", "n", "set_id", "slice", "counts"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", _row_key(docs).alias("row_key"), "text") \
+        .mapInArrow(describe, f"doc_id {kind}, row_key bigint, n bigint, set_id bigint, slice int, counts binary")
+
+
+def _total(slices: DataFrame) -> np.ndarray:
+    """The counts of all tasks, a table of fixed size."""
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(value.as_py(), np.int64) for value in rows["counts"])
+        return pa.table({"slice": rows["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    found = {row.slice: np.frombuffer(row.counts, np.int64) for row in slices.groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()}
+    return np.concatenate([found[place] for place in sorted(found)]) if found else np.zeros(1 << RARITY_BITS, np.int64)
+
+
+def _sharing_rare(docs: DataFrame, n_keys: int, counts: np.ndarray, percent: int, length: int) -> DataFrame:
+    """Edges (a, b) between sets that share one of their rarest shingles; each group of sets hangs on its smallest."""
     count = max(1, math.ceil(n_keys / BUCKET_KEYS))
 
     def packed_rows(keys: list[np.ndarray], owners: list[int]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +122,7 @@ def _shared_parts(docs: DataFrame, text: str, n_keys: int, percent: int, length:
             for _, shingles in shingle_sets(batch.column(0), length):
                 if len(shingles) and (own := set_id(shingles)) not in seen:
                     seen.add(own)
-                    keys.append(_keys(shingles, percent))
+                    keys.append(_rarest(shingles, percent, counts))
                     owners.append(own)
                     waiting += len(keys[-1])
                 if waiting >= BUCKET_KEYS:
@@ -156,7 +140,7 @@ def _shared_parts(docs: DataFrame, text: str, n_keys: int, percent: int, length:
         edges = np.unique(np.stack([least, owners], axis=1)[least != owners], axis=0)
         return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
-    packed = docs.select(text).mapInArrow(emit, "bucket bigint, keys binary, owners binary")
+    packed = docs.select("text").mapInArrow(emit, "bucket bigint, keys binary, owners binary")
     return buckets.meet(packed, link, "a bigint, b bigint")
 
 
@@ -282,18 +266,14 @@ def _linked(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     """``doc_id``, ``row_key``, ``n`` and ``component`` of each row of (doc_id, text); null without shingles."""
     spark = docs.sparkSession
 
-    def describe(column: pa.Array) -> list:
-        found = [(n := len(shingles), set_id(shingles), sum(parts for _, parts, _ in _dealings(n, percent)) if n else 0)
-                 for _, shingles in shingle_sets(column, shingle)]
-        return [pa.array(values, pa.int64()) for values in (zip(*found, strict=True) if found else ((), (), ()))]
-
     folder = work_dir(spark, "jaccard-join")
-    texts.add_columns(docs.withColumn("row_key", _row_key(docs)), "n bigint, set_id bigint, n_keys bigint", describe, "text", ["doc_id", "row_key"]) \
-        .write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    _described(docs, shingle).write.parquet(f"{folder}/sets")
+    described = spark.read.parquet(f"{folder}/sets")
+    sets = described.where("slice is null").drop("slice", "counts")
     distinct = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("row_key").alias("row_key"))
-    n_keys = sets.agg(F.sum("n_keys")).first()[0] or 0
-    blocks = components(_shared_parts(docs, "text", n_keys, percent, shingle)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
+    n_keys = distinct.agg(F.sum(F.floor(F.col("n") * (100 - percent) / 100) + 1)).first()[0] or 0
+    counts = _total(described.where("slice is not null").select("slice", "counts"))
+    blocks = components(_sharing_rare(docs, n_keys, counts, percent, shingle)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
     _cells(distinct.join(blocks, "set_id"), percent).write.parquet(f"{folder}/tasks")
     tasks = spark.read.parquet(f"{folder}/tasks")
     bins = max(1, math.ceil((tasks.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
