@@ -87,6 +87,23 @@ def test_sets_rarely_leave_more_parts_empty_than_there_are_to_spare():
         assert shared.max() == 1
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_key_and_pass_the_signature(percent):
+    import numpy as np
+    draw = np.random.default_rng(percent)
+    for size in [*range(5, 60), 100, 317, 900, 2500]:
+        for _ in range(20):
+            common = draw.integers(0, 2**64, size, dtype=np.uint64)
+            differing = size * (100 - percent) // percent
+            extra = draw.integers(0, 2**64, differing, dtype=np.uint64)
+            cut = draw.integers(0, differing + 1)
+            one, other = np.unique(np.append(common, extra[:cut])), np.unique(np.append(common, extra[cut:]))
+            if differing:
+                assert len(np.intersect1d(jaccard_join._keys(one, percent), jaccard_join._keys(other, percent)))
+            signs = [np.frombuffer(jaccard_join.signature(shingles), np.uint64) for shingles in (one, other)]
+            assert np.bitwise_count(signs[0] ^ signs[1]).sum() <= differing
+
+
 def test_large_blocks_are_compared_in_cells(spark, monkeypatch):
     rows = _corpus(3, 40)
     whole = sorted(jaccard_join.near_duplicates(spark, _docs(spark, rows)).collect())

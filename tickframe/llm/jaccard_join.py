@@ -2,10 +2,12 @@
 
 1. Each text becomes a set of shingle hashes. Texts with equal sets are one
    node from here on, however many copies there are.
-2. Two sets as similar as asked differ in few shingles. Dealt into more
-   parts than that, by hash, at least one part is equal in both. Sets
-   that share such a part, directly or through others, form a block; sets in
-   different blocks can't be linked.
+2. Two sets as similar as asked differ in few shingles. Dealt by hash into more
+   than half as many parts, at least one part differs in one shingle or none,
+   so two of its thirds are equal in both. Sets that share such thirds are
+   compared by small signatures, which bound from below how many shingles
+   differ. Those that can be similar, directly or through others, form a
+   block; sets in different blocks can't be linked.
 3. In a block, a tree over the sets holds in every node the OR of their token
    bitmaps and their range of sizes. Two trees, or a tree and itself, are
    descended together, and node pairs that can't overlap enough are dropped.
@@ -33,11 +35,16 @@ from tickframe.session import work_dir
 SHINGLE = 3
 PERCENT = 90
 #: Sizes of sets that are dealt into the same number of parts grow by this factor.
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.25
 #: Keys that meet in one bucket, and shingles that are compared in one task.
 BUCKET_KEYS = 1 << 19
 TASK_SHINGLES = 1 << 20
 
+#: Bits of the signatures that rule out most sets with a common key.
+SIGNATURE_BITS = 1024
+#: Signatures that are compared in one task.
+TASK_SIGNATURES = 1 << 18
+
 BITMAP_WORDS = 64
 LEAF = 16
 FANOUT = 8
@@ -65,36 +72,39 @@ def set_id(shingles: np.ndarray) -> int:
 def n_parts(differing: int, least: float) -> int:
     """Parts for sets of ``least`` shingles or more, of which ``differing`` can differ.
 
-    The lower the similarity asked for, the fewer shingles a part has, and the
-    more parts stay empty. Parts are added until a set will hardly leave more
-    of them empty than there are to spare.
+    In more than half as many parts as shingles can differ, one part differs in
+    one shingle at most. Parts are added until a set will hardly have more of
+    them with two empty thirds than there are to spare; where no number
+    achieves that, the one that comes nearest is taken.
     """
-    parts = differing + 2 + differing // 64
-    while parts < 4 * least:
-        empty = parts * math.exp(-least / parts)
-        if empty + math.sqrt(empty) <= parts - differing - 1:
+    fewest, best = differing // 2 + 1, (-math.inf, 0)
+    for parts in range(fewest, 2 * fewest + 1):
+        thin = 3 * parts * (1 - 2 / (3 * parts)) ** least
+        best = max(best, ((parts - fewest + 0.5 - thin) / math.sqrt(thin), -parts))
+        if best[0] >= 1:
             break
-        parts += 1
-    return parts
+    return -best[1]
 
 
 def part_keys(shingles: np.ndarray, differing: int, parts: int, seed: int, depth: int = 0) -> np.ndarray:
-    """Keys of the set's parts; two sets that differ in at most ``differing`` shingles share a key.
+    """Keys of every two thirds of the set's parts; two sets that differ in at most ``differing`` shingles share a key.
 
-    There are more parts than can differ, with some to spare for parts that
-    are empty in both sets and have no key. A set with more empty parts than
-    that is also dealt anew, under another seed, as is every such partner.
+    Two empty thirds have no key, and there are parts to spare for that. A set
+    with more such parts is also dealt anew, under another seed, as is every
+    such partner.
     """
-    spare = parts - differing - 1
-    part = texts.mix(shingles + np.uint64(seed)) % np.uint64(parts)
-    sums, filled = np.zeros(parts, np.uint64), np.zeros(parts, bool)
-    np.add.at(sums, part, texts.mix(shingles))
-    filled[part] = True
-    names = texts.mix(np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
-    keys = texts.mix(sums + names)
-    if parts - filled.sum() <= spare:
-        return keys[filled]
-    return keys if depth == 8 else np.concatenate([keys[filled], part_keys(shingles, differing, parts, int(names[0]), depth + 1)])
+    spare = parts - differing // 2 - 1
+    third = texts.mix(shingles + np.uint64(seed)) % np.uint64(3 * parts)
+    sums, filled = np.zeros(3 * parts, np.uint64), np.zeros(3 * parts, bool)
+    np.add.at(sums, third, texts.mix(shingles))
+    filled[third] = True
+    names = texts.mix(np.arange(3 * parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
+    sums, filled = sums.reshape(-1, 3), filled.reshape(-1, 3)
+    keys = texts.mix(sums.sum(axis=1, keepdims=True) - sums + names.reshape(-1, 3))
+    has_key = filled.sum(axis=1, keepdims=True) > filled
+    if (~has_key.all(axis=1)).sum() <= spare:
+        return keys[has_key]
+    return keys.ravel() if depth == 8 else np.concatenate([keys[has_key], part_keys(shingles, differing, parts, int(names[0]), depth + 1)])
 
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
@@ -119,17 +129,23 @@ def _dealings(size: int, percent: int) -> list[tuple[int, int, int]]:
 
 
 def _keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share one if they are similar enough."""
-    return np.concatenate([part_keys(shingles, *dealing) for dealing in _dealings(len(shingles), percent)])
+    """Keys of which two different sets share one if they are similar enough."""
+    return np.concatenate([part_keys(shingles, *dealing) for dealing in _dealings(len(shingles), percent) if dealing[0]] or [shingles[:0]])
+
+
+def signature(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit; two sets differ in at least as many shingles as bits."""
+    bits = np.bincount((texts.mix(shingles) % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
+    return np.packbits(bits.astype(bool)).tobytes()
 
 
-def _shared_parts(docs: DataFrame, text: str, n_keys: int, percent: int, length: int) -> DataFrame:
-    """Edges (a, b) between sets that share a part; each group of sets hangs on its smallest."""
+def _sharing(docs: DataFrame, text: str, n_keys: int, percent: int, length: int) -> DataFrame:
+    """``sharing`` and ``set_id``: the sets that have a key in common, each such group of sets once a bucket."""
     count = max(1, math.ceil(n_keys / BUCKET_KEYS))
 
     def packed_rows(keys: list[np.ndarray], owners: list[int]) -> Iterator[pa.RecordBatch]:
         owner = np.repeat(np.array(owners, np.int64), [len(own) for own in keys])
-        for row in buckets.scatter(every := np.concatenate(keys), [every, owner], count):
+        for row in buckets.scatter(every := np.concatenate(keys), [every.astype(np.uint32), owner], count):
             yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=["bucket", "keys", "owners"])
 
     def emit(batches):
@@ -147,17 +163,59 @@ def _shared_parts(docs: DataFrame, text: str, n_keys: int, percent: int, length:
             if keys:
                 yield from packed_rows(keys, owners)
 
-    def link(table: pa.Table) -> pa.Table:
-        keys, owners = buckets.gather(table["keys"], np.uint64), buckets.gather(table["owners"], np.int64)
-        order = np.argsort(keys)
+    def meet(table: pa.Table) -> pa.Table:
+        # Half a key is enough in a bucket: sets that meet by chance are told apart later.
+        keys, owners = buckets.gather(table["keys"], np.uint32), buckets.gather(table["owners"], np.int64)
+        order = np.lexsort([owners, keys])
         keys, owners = keys[order], owners[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))[:len(keys)]
+        keys, owners = keys[new], owners[new]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-        least = np.repeat(np.minimum.reduceat(owners, first), np.diff(np.append(first, len(keys)))) if len(keys) else owners
-        edges = np.unique(np.stack([least, owners], axis=1)[least != owners], axis=0)
-        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
+        sizes = np.diff(np.append(first, len(keys)))
+        groups = np.add.reduceat(texts.mix(owners.view(np.uint64)), first) if len(keys) else np.zeros(0, np.uint64)
+        _, once = np.unique(groups, return_index=True)
+        kept = np.zeros(len(groups), bool)
+        kept[once] = True
+        rows = np.repeat(kept & (sizes > 1), sizes)
+        return pa.table({"sharing": np.repeat(groups, sizes)[rows].view(np.int64), "set_id": owners[rows]})
 
     packed = docs.select(text).mapInArrow(emit, "bucket bigint, keys binary, owners binary")
-    return buckets.meet(packed, link, "a bigint, b bigint")
+    return buckets.meet(packed, meet, "sharing bigint, set_id bigint")
+
+
+def _can_be_similar(percent: int):
+    """Edges (a, b) between sets with a common key whose signatures and sizes allow a link; enough to connect all such sets."""
+    def work(table: pa.Table) -> pa.Table:
+        group, owner, size = (table[name].to_numpy() for name in ("sharing", "set_id", "n"))
+        order = np.lexsort([owner, size, group])
+        group, owner, size = group[order], owner[order], size[order]
+        bits = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(order), -1)[order]
+        label = np.arange(len(order))
+        row, apart, found = label[:-1], 1, []
+        while len(row := row[row + apart < len(order)]) and len(row := row[group[row] == group[row + apart]]):
+            one = row[label[row] != label[row + apart]]
+            for part in np.array_split(one, math.ceil(len(one) / _PAIRS_AT_ONCE) or 1):
+                other = part + apart
+                differing = np.bitwise_count(bits[part] ^ bits[other]).sum(axis=1)
+                fits = (100 * size[part] >= percent * size[other]) & ((100 + percent) * differing <= (100 - percent) * (size[part] + size[other]))
+                found.append(np.stack([part[fits], other[fits]], axis=1))
+                _join_labels(label, found[-1])
+            apart += 1
+        pairs = np.unique(owner[np.concatenate(found)], axis=0) if found else np.zeros((0, 2), np.int64)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return work
+
+
+def _join_labels(label: np.ndarray, pairs: np.ndarray) -> None:
+    """Give the rows that pairs connect a common label, the smallest row's."""
+    while len(pairs):
+        ends = label[pairs]
+        pairs = pairs[ends[:, 0] != ends[:, 1]]
+        ends = np.sort(label[pairs], axis=1)
+        np.minimum.at(label, ends[:, 1], ends[:, 0])
+        while (label[label] != label).any():
+            label[:] = label[label]
 
 
 class Tree:
@@ -283,17 +341,22 @@ def _linked(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     spark = docs.sparkSession
 
     def describe(column: pa.Array) -> list:
-        found = [(n := len(shingles), set_id(shingles), sum(parts for _, parts, _ in _dealings(n, percent)) if n else 0)
-                 for _, shingles in shingle_sets(column, shingle)]
-        return [pa.array(values, pa.int64()) for values in (zip(*found, strict=True) if found else ((), (), ()))]
+        found = [(n := len(shingles), set_id(shingles), sum(3 * parts for differing, parts, _ in _dealings(n, percent) if differing) if n else 0,
+                  signature(shingles)) for _, shingles in shingle_sets(column, shingle)]
+        columns = zip(*found, strict=True) if found else ((), (), (), ())
+        return [pa.array(values, kind) for values, kind in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True)]
 
     folder = work_dir(spark, "jaccard-join")
-    texts.add_columns(docs.withColumn("row_key", _row_key(docs)), "n bigint, set_id bigint, n_keys bigint", describe, "text", ["doc_id", "row_key"]) \
+    texts.add_columns(docs.withColumn("row_key", _row_key(docs)), "n bigint, set_id bigint, n_keys bigint, signature binary", describe, "text", ["doc_id", "row_key"]) \
         .write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     distinct = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("row_key").alias("row_key"))
     n_keys = sets.agg(F.sum("n_keys")).first()[0] or 0
-    blocks = components(_shared_parts(docs, "text", n_keys, percent, shingle)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
+    sharing = buckets.store(_sharing(docs, "text", n_keys, percent, shingle), f"{folder}/sharing")
+    signatures = sets.where("n > 0").groupBy("set_id", "n").agg(F.first("signature").alias("signature"))
+    signed = sharing.join(signatures, "set_id").withColumn("bucket", F.pmod("sharing", F.lit(math.ceil(sharing.count() / TASK_SIGNATURES) or 1)))
+    near = buckets.store(buckets.meet(signed, _can_be_similar(percent), "a bigint, b bigint"), f"{folder}/near")
+    blocks = components(near).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
     _cells(distinct.join(blocks, "set_id"), percent).write.parquet(f"{folder}/tasks")
     tasks = spark.read.parquet(f"{folder}/tasks")
     bins = max(1, math.ceil((tasks.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
