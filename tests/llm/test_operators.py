@@ -111,6 +111,20 @@ def test_large_blocks_are_compared_in_cells(spark, monkeypatch):
     assert sorted(jaccard_join.near_duplicates(spark, _docs(spark, rows)).collect()) == whole
 
 
+def test_sets_with_much_in_common_meet_once(spark, monkeypatch):
+    compared, meet = [], jaccard_join.buckets.meet
+
+    def watched(packed, work, schema):
+        if "signature" in packed.columns:
+            compared.extend(packed.select("sharing", "set_id").collect())
+        return meet(packed, work, schema)
+
+    monkeypatch.setattr(jaccard_join, "BUCKET_KEYS", 100)
+    monkeypatch.setattr(jaccard_join.buckets, "meet", watched)
+    jaccard_join.near_duplicates(spark, _docs(spark, _corpus(1))).collect()
+    assert compared and len(compared) == len(set(compared))
+
+
 def test_components_of_a_chain_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(20)] + [(40, 30), (30, 40), (50, 50), (None, 3)]
     found = {row.node: row.component for row in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
@@ -206,6 +220,11 @@ def test_mix_meets_targets(spark, odd_docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(spark, odd_docs).collect()))
 
 
+def test_mix_leaves_texts_in_place(spark, odd_docs):
+    plan = mixing.mix(spark, odd_docs)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_mixed_texts_hold_the_words_taken(spark, odd_docs):
     expected = Counter()
     for row in mixing.mix(spark, odd_docs).collect():

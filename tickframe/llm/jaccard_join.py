@@ -352,18 +352,18 @@ def _linked(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     sets = spark.read.parquet(f"{folder}/sets")
     distinct = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("row_key").alias("row_key"))
     n_keys = sets.agg(F.sum("n_keys")).first()[0] or 0
-    sharing = buckets.store(_sharing(docs, "text", n_keys, percent, shingle), f"{folder}/sharing")
+    # Sets with much in common meet in many buckets; one meeting is enough to compare their signatures.
+    sharing = buckets.store(buckets.store(_sharing(docs, "text", n_keys, percent, shingle), f"{folder}/met").distinct(), f"{folder}/sharing")
     signatures = sets.where("n > 0").groupBy("set_id", "n").agg(F.first("signature").alias("signature"))
     signed = sharing.join(signatures, "set_id").withColumn("bucket", F.pmod("sharing", F.lit(math.ceil(sharing.count() / TASK_SIGNATURES) or 1)))
     near = buckets.store(buckets.meet(signed, _can_be_similar(percent), "a bigint, b bigint"), f"{folder}/near")
     blocks = components(near).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
-    _cells(distinct.join(blocks, "set_id"), percent).write.parquet(f"{folder}/tasks")
-    tasks = spark.read.parquet(f"{folder}/tasks")
+    tasks = buckets.store(_cells(distinct.join(blocks, "set_id"), percent), f"{folder}/tasks")
     bins = max(1, math.ceil((tasks.agg(F.sum("n")).first()[0] or 0) / TASK_SHINGLES))
     # Both sides grow with the corpus, so the plan is the same at every size.
     links = docs.select("text", _row_key(docs).alias("row_key")).hint("merge").join(tasks, "row_key") \
         .select("text", "set_id", "task", "side", F.pmod("task", F.lit(bins)).alias("bucket"))
-    linked = components(buckets.meet(links, _compare(percent, shingle), "a bigint, b bigint"))
+    linked = components(buckets.store(buckets.meet(links, _compare(percent, shingle), "a bigint, b bigint"), f"{folder}/links"))
     classes = distinct.join(linked, distinct.set_id == linked.node, "left") \
         .select(distinct.set_id, "n", F.coalesce("component", distinct.set_id).alias("component"))
     return sets.join(classes, ["set_id", "n"], "left").select("doc_id", "row_key", "n", "component")
@@ -381,8 +381,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", ke
     component, or null if there is none.
     """
     folder = work_dir(spark, "near-duplicates")
-    _linked(docs.select(docs[key].alias("doc_id"), docs[text].alias("text")), percent, shingle).write.parquet(folder)
-    found = spark.read.parquet(folder)
+    found = buckets.store(_linked(docs.select(docs[key].alias("doc_id"), docs[text].alias("text")), percent, shingle), folder)
     least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(least, "component", "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -396,8 +395,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, sh
     shingles.
     """
     folder = work_dir(spark, "deduplicate")
-    _linked(docs.select("doc_id", "text"), percent, shingle).write.parquet(folder)
-    found = spark.read.parquet(folder).where("component is not null and doc_id is not null")
+    found = buckets.store(_linked(docs.select("doc_id", "text"), percent, shingle), folder).where("component is not null and doc_id is not null")
     first = found.groupBy("component").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("first"))
     rows = found.join(first, "component").groupBy("row_key").agg(F.count("*").alias("n"), F.first(F.col("row_key") == F.col("first")).alias("stays"))
     keyed = docs.withColumn("_row_key", _row_key(docs))

@@ -97,7 +97,8 @@ def mix(spark: SparkSession, docs: DataFrame, text: str = "text", source: str =
     last = by_range.join(own, same_source).withColumn("left", left) \
         .groupBy("own", "source_size", "target", "whole") \
         .agg(F.max(F.when(F.col("left") > 0, F.struct("range", "left"))).alias("last")).checkpoint()
-    planned = rows.join(last, same_source)
+    # One small row per source goes to the documents, so that texts stay where they are.
+    planned = rows.join(F.broadcast(last), same_source)
     order = F.col("range") - F.coalesce(F.col("last.range"), F.lit(-1))
     sure = planned.where(order != 0).withColumn("more", F.when(order < 0, F.col("size")).otherwise(F.lit(0)))
     before = Window.partitionBy("source").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
