@@ -93,3 +93,28 @@ def test_betas_use_returns_between_shared_dates(spark):
         beta = np.cov(x, y)[0, 1] / np.var(x, ddof=1)
         assert got[sym, "^I"] == pytest.approx((len(x), beta, y.mean() - beta * x.mean(), _pearson(x, y) ** 2))
         assert got[sym, "^flat"][1:] == (None, None, None)
+
+
+def test_series_travel_whole_and_usual_dates_are_not_copied(spark, monkeypatch):
+    copied, replicate = [], pairs._replicate_to_block_pairs
+
+    def watched(df, blocks):
+        copied.append((df.count(), blocks))
+        return replicate(df, blocks)
+
+    monkeypatch.setattr(pairs, "_replicate_to_block_pairs", watched)
+    rows = [(f"s{i:03}", DAY + dt.timedelta(days=day), float(i * day % 7)) for i in range(300) for day in range(3)]
+    df = spark.createDataFrame(rows, BARS)
+    assert pairs.align_pairs(df).count() == 3 * 300 * 299 // 2
+    assert copied.pop() == (900, 1)
+    assert pairs.correlation(df, "close").where("n_shared = 3").count() == 300 * 299 // 2
+    assert copied.pop()[0] == 300
+
+
+def test_blocks_do_not_change_correlations(spark):
+    df = spark.createDataFrame(_bars(5), BARS)
+    whole = sorted(pairs.pair_sums(df, "close", blocks=1).collect())
+    assert {row.sym2: row.n_dates for row in whole if row.sym1 == "a"} == {
+        sym: len({row[1] for row in _bars(5) if row[0] == "a"} & {row[1] for row in _bars(5) if row[0] == sym}) for sym in ("b ", "still", "é")}
+    for one, other in zip(whole, sorted(pairs.pair_sums(df, "close", blocks=3).collect()), strict=True):
+        assert one[:4] == other[:4] and one.pcc == (None if other.pcc is None else pytest.approx(other.pcc, abs=1e-9))
