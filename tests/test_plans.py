@@ -3,6 +3,7 @@
 import os
 
 from tickframe.operators import pairs, stats
+from tickframe.plans import markets
 from tickframe.sources.tables import daily_bars
 
 
@@ -29,3 +30,9 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     text = bars.where("close > 10")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(close), GreaterThan(close,10.0)]" in text
     assert "ReadSchema: struct<sym:string,close:double,volume:bigint>" in text
+
+
+def test_betas_move_series_and_not_the_dates_of_each_pair(spark):
+    quotes = spark.createDataFrame([], "sym string, trade_date date, close double")
+    text = plan_text(markets.index_betas(quotes, spark.createDataFrame([], "sym string, market_code string, kind string")))
+    assert "Window" not in text and "trade_date" not in text
