@@ -294,6 +294,13 @@ def test_personal_data_in_other_forms(spark):
     assert found[1002] == []
 
 
+def test_trees_learn_from_every_candidate(spark):
+    # The numbers are invented.
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.format_string("Order 5550%06d came.", "id").alias("text"))
+    counted = personal_data.counted_candidates(docs)
+    assert counted.agg(F.sum("n")).first()[0] == 21_000 and counted.count() < 20
+
+
 def test_licence_notices(spark):
     plain = [(i, text) for i, text in _corpus(9, 50)]
     stated = [(100, "é first\nReleased under the MIT License.\nlast"), (101, "Licensed under CC BY-NC 4.0."), (102, None)]

@@ -3,11 +3,11 @@
 Base patterns with checks (address parts, check digits, digit counts) find
 e-mail and IP addresses, card and phone numbers. Generators with high recall
 propose more spans, which may overlap. Boosted trees score these by their format
-and by what stands before them. They are trained on candidates of a bounded
-sample, where those that hold a base span count as personal data, and so do base
+and by what stands before them. They are trained on the candidates of all
+documents, where those that hold a base span count as personal data, and so do base
 spans rewritten in other forms: "(at)" in an address, a phone number without its
 country code. A span is taken if its score passes its generator's threshold,
-calibrated on other candidates of the sample.
+calibrated on the candidates of a third of the texts, from which no tree learns.
 
 Everything runs as SQL expressions inside the scan's tasks: the trained trees
 become nested CASE expressions over a candidate's features. Texts are handled
@@ -38,10 +38,10 @@ NUMBER = r"(?<![\p{L}0-9])\+?[(]?[0-9][0-9\x20().-]{5,38}[0-9](?![\p{L}0-9])"
 #: Some 2,000 characters, up to one that no pattern holds or to a space after a letter and before no bracket.
 PIECE = r"(?s).{2000}.*?(?:[^\p{L}\p{N}._%+@\x20()\[\]-]|(?<=[^\s0-9().\[\]-])\x20(?![\[(]))|.+"
 
-SAMPLE_DOCS = 20_000
-SAMPLE_CANDIDATES = 20_000
 TREES = 12
 DEPTH = 3
+#: More than a feature has values, so that the trees may split at each of them.
+BINS = 1024
 #: Share of taken candidates that must hold a base span, among those that set the thresholds.
 MIN_PRECISION = 0.95
 CONTEXT = 12
@@ -178,8 +178,21 @@ def _tree_column(lines: list[str], features: Column) -> Column:
     return F.when(F.get(features, F.lit(int(place))) <= float(limit), low).otherwise(high)
 
 
+def counted_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The labelled candidates of all documents, those that look alike to the trees counted in ``n``.
+
+    ``part`` (0 to 2) depends on the text alone, so copies of a text share it.
+    """
+    value = F.coalesce(docs[text], F.lit(""))
+    texts = docs.select(value.alias("text"), F.pmod(F.xxhash64(value), F.lit(3)).alias("part")).where(F.col("text").rlike("[0-9@]"))
+    pieces = texts.select("part", F.explode(_pieces(F.col("text"))).alias("piece"))
+    labelled = pieces.select("part", F.explode(_with(_base_in(F.col("piece")), lambda base: F.concat(
+        _labelled(candidates(F.col("piece")), lambda span: _overlaps(span, base)), _rewritten(F.col("piece"))))).alias("span"))
+    return labelled.select("part", "span.*").groupBy("generator", "features", "part", "label").agg(F.count("*").alias("n"))
+
+
 def fit(docs: DataFrame, text: str = "text") -> dict:
-    """Trees as text and a threshold for each generator, from a bounded sample of documents and candidates.
+    """Trees as text and a threshold for each generator, from the candidates of all documents.
 
     Without candidates of both sorts there is nothing to learn, and no
     candidate will be taken. A generator that never reaches the precision
@@ -188,23 +201,15 @@ def fit(docs: DataFrame, text: str = "text") -> dict:
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    value = F.coalesce(docs[text], F.lit(""))
-    hashed = docs.select(value.alias("text"), F.xxhash64(value).alias("draw")).where(F.col("text").rlike("[0-9@]"))
-    # Only hashes are ranked, so few texts travel.
-    last = hashed.select("draw").distinct().orderBy("draw").limit(SAMPLE_DOCS).agg(F.max("draw")).first()[0]
-    pieces = hashed.where(F.col("draw") <= F.lit(last)).dropDuplicates(["draw"]).select("draw", F.posexplode(_pieces(F.col("text"))).alias("at", "piece"))
-    labelled = pieces.select("draw", "at", F.explode(_with(_base_in(F.col("piece")), lambda base: F.concat(
-        _labelled(candidates(F.col("piece")), lambda span: _overlaps(span, base)), _rewritten(F.col("piece"))))).alias("span"))
-    rows = labelled.select("span.*", F.pmod("draw", F.lit(3)).alias("part"), F.xxhash64("draw", "at", "span").alias("order")) \
-        .orderBy("order").limit(SAMPLE_CANDIDATES).select("generator", "features", "part", "label").checkpoint()
-    training = rows.where("part > 0").select(array_to_vector("features").alias("features"), "label")
+    rows = counted_candidates(docs, text).checkpoint()
+    training = rows.where("part > 0").select(array_to_vector("features").alias("features"), "label", F.col("n").cast("double").alias("n"))
     if training.select("label").distinct().count() < 2:
         return {"trees": [], "thresholds": {}}
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3).fit(training)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=BINS, weightCol="n", seed=3).fit(training)
     trees = [(float(weight), tree.toDebugString.strip().split("\n")[1:]) for weight, tree in zip(model.treeWeights, model.trees, strict=True)]
-    scored = rows.where("part = 0").select("generator", "label", F.round(_score(trees, F.col("features")), 2).alias("score"))
+    scored = rows.where("part = 0").select("generator", "label", "n", F.round(_score(trees, F.col("features")), 2).alias("score"))
     found: dict[str, list] = {}
-    for name, score, n, true in scored.groupBy("generator", "score").agg(F.count("*"), F.sum("label")).orderBy(F.desc("score")).collect():
+    for name, score, n, true in scored.groupBy("generator", "score").agg(F.sum("n"), F.sum(F.col("n") * F.col("label"))).orderBy(F.desc("score")).collect():
         levels = found.setdefault(name, [(None, 0, 0)])
         levels.append((score, levels[-1][1] + n, levels[-1][2] + true))
     good = {name: [score for score, n, true in levels[1:] if true >= MIN_PRECISION * n] for name, levels in found.items()}
