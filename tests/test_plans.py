@@ -1,10 +1,14 @@
 """The physical plans keep work inside the JVM and avoid all-pairs products."""
 
 import os
+import re
 
-from tickframe.operators import pairs, stats
+from tickframe.operators import bars as bar_ops
+from tickframe.operators import pairs, series, stats
 from tickframe.plans import markets
 from tickframe.sources.tables import daily_bars
+from tickframe.streaming import market_days
+from tickframe.streaming.batches import BARS_SCHEMA
 
 
 def plan_text(df) -> str:
@@ -36,3 +40,9 @@ def test_betas_move_series_and_not_the_dates_of_each_pair(spark):
     quotes = spark.createDataFrame([], "sym string, trade_date date, close double")
     text = plan_text(markets.index_betas(quotes, spark.createDataFrame([], "sym string, market_code string, kind string")))
     assert "Window" not in text and "trade_date" not in text
+
+
+def test_bar_versions_carry_each_column_once(spark):
+    ranked = re.search(r"max\(struct\((.*?)\)\)", bar_ops.latest_bars(spark.createDataFrame([], BARS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString())
+    columns = re.findall(r"#\d+", ranked[1])
+    assert len(columns) == len(set(columns)) == 9

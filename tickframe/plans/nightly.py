@@ -90,8 +90,7 @@ def _steps(current: DataFrame, valid: DataFrame) -> DataFrame:
     """
     files = bar_ops.file_versions(valid).withColumn("delivered_on", folder_date(F.col("file_name")))
     versions = current.withColumn("delivered_on", F.lit(None).cast("date")).unionByName(files)
-    rank = F.struct(*bar_ops.version_rank(), *[c for c in current.columns if c not in KEY])
-    best = versions.groupBy(*KEY, "delivered_on").agg(F.max(rank).alias("version"))
+    best = versions.groupBy(*KEY, "delivered_on").agg(F.max(F.struct(*bar_ops.MERGE_ORDER)).alias("version"))
     before = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("delivered_on")).rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.max("version").over(before)
     change = F.when(F.col("delivered_on").isNull(), None).when(earlier.isNull(), "added").when(F.col("version") > earlier, "replaced")
