@@ -46,3 +46,8 @@ def test_bar_versions_carry_each_column_once(spark):
     ranked = re.search(r"max\(struct\((.*?)\)\)", bar_ops.latest_bars(spark.createDataFrame([], BARS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString())
     columns = re.findall(r"#\d+", ranked[1])
     assert len(columns) == len(set(columns)) == 9
+
+
+def test_block_averages_need_no_sort_to_add_up(spark):
+    text = plan_text(series.block_average(spark.createDataFrame([], "sym string, trade_date date, volume bigint"), "volume"))
+    assert "HashAggregate" in text and "SortAggregate" not in text
