@@ -51,3 +51,10 @@ def test_bar_versions_carry_each_column_once(spark):
 def test_block_averages_need_no_sort_to_add_up(spark):
     text = plan_text(series.block_average(spark.createDataFrame([], "sym string, trade_date date, volume bigint"), "volume"))
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_missing_sessions_meet_bars_by_month(spark):
+    quotes = spark.createDataFrame([], "sym string, trade_date date")
+    listed = spark.createDataFrame([], "market_code string, sym string")
+    text = plan_text(markets.missing_sessions(quotes, listed, spark.createDataFrame([], "market_code string, trade_date date")))
+    assert "LeftAnti" not in text and not re.search(r"hashpartitioning\([^)]*trade_date", text)
