@@ -58,3 +58,9 @@ def test_missing_sessions_meet_bars_by_month(spark):
     listed = spark.createDataFrame([], "market_code string, sym string")
     text = plan_text(markets.missing_sessions(quotes, listed, spark.createDataFrame([], "market_code string, trade_date date")))
     assert "LeftAnti" not in text and not re.search(r"hashpartitioning\([^)]*trade_date", text)
+
+
+def test_market_days_keep_a_row_per_symbol_and_month(spark, scratch):
+    spark.createDataFrame([], market_days.COUNTS_SCHEMA).write.parquet(f"{scratch}/counts/batch_id=0")
+    text = plan_text(market_days.market_day_counts(spark, scratch))
+    assert not re.search(r"keys=\[[^]]*trade_date#\d+, sym#", text)

@@ -51,13 +51,22 @@ def start(spark: SparkSession, landing: str, root: str, max_files: int | None =
 
 
 def market_day_counts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per market-day seen: on-time bars, their distinct symbols, late bars."""
-    per_symbol = (read_batches(spark, f"{root}/counts", COUNTS_SCHEMA).groupBy("market_code", "trade_date", "sym")
-                  .agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late")))
-    return per_symbol.groupBy("market_code", "trade_date").agg(
-        F.sum("n_on_time").alias("n_bars"),
-        F.count_if(F.col("sym").isNotNull() & (F.col("n_on_time") > 0)).alias("n_symbols"),
-        F.sum("n_late").alias("n_late"))
+    """One row per market-day seen: on-time bars, their distinct symbols, late bars.
+
+    A symbol's days of a month are gathered as one number with a bit for each
+    day, so a task keeps a row per symbol and month and not one per bar.
+    """
+    counts, zero = read_batches(spark, f"{root}/counts", COUNTS_SCHEMA), F.lit(0).cast("bigint")
+    bars = counts.groupBy("market_code", "trade_date").agg(
+        F.sum("n_on_time").alias("n_bars"), zero.alias("n_symbols"), F.sum("n_late").alias("n_late"))
+    months = (counts.where("sym is not null and n_on_time > 0").groupBy("market_code", "sym", F.trunc("trade_date", "month").alias("month"))
+              .agg(F.expr("bit_or(shiftleft(1, dayofmonth(trade_date) - 1))").alias("days")))
+    day = F.explode(F.expr("filter(sequence(0, 30), day -> getbit(days, day) = 1)"))
+    symbols = (months.select("market_code", "month", day.alias("day"))
+               .groupBy("market_code", F.expr("date_add(month, day)").alias("trade_date"))
+               .agg(zero.alias("n_bars"), F.count(F.lit(1)).alias("n_symbols"), zero.alias("n_late")))
+    return bars.unionByName(symbols).groupBy("market_code", "trade_date").agg(
+        *[F.sum(name).alias(name) for name in ("n_bars", "n_symbols", "n_late")])
 
 
 def closed_days(spark: SparkSession, root: str) -> DataFrame:
