@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.operators import comovement, pairs
 from tickframe.plans import markets
@@ -118,3 +119,22 @@ def test_blocks_do_not_change_correlations(spark):
         sym: len({row[1] for row in _bars(5) if row[0] == "a"} & {row[1] for row in _bars(5) if row[0] == sym}) for sym in ("b ", "still", "é")}
     for one, other in zip(whole, sorted(pairs.pair_sums(df, "close", blocks=3).collect()), strict=True):
         assert one[:4] == other[:4] and one.pcc == (None if other.pcc is None else pytest.approx(other.pcc, abs=1e-9))
+
+
+def test_series_travel_packed(spark, monkeypatch):
+    sizes, replicate = [], pairs._replicate_to_block_pairs
+
+    def watched(df, blocks):
+        packed = [F.length(field.name) for field in df.schema.fields if field.dataType.typeName() == "binary"]
+        sizes.append(df.agg(F.sum(sum(packed, F.lit(0)))).first()[0])
+        return replicate(df, blocks)
+
+    monkeypatch.setattr(pairs, "_replicate_to_block_pairs", watched)
+    rows = [(f"s{i}", DAY + dt.timedelta(days=day), (i * 977 + day * 7919) % 20_000 / 100) for i in range(4) for day in range(2000)]
+    assert pairs.correlation(spark.createDataFrame(rows, BARS), "close").count() == 6
+    assert 0 < sizes[0] < 4 * len(rows)
+
+
+@pytest.mark.parametrize("values", [[], [0.07, 123.45, -3.0], [1e300, 0.1 + 0.2], [np.nan, np.inf, 1.0], [2.0 ** 60, 5e-324]])
+def test_packed_numbers_read_back(values):
+    assert np.array_equal(pairs._unpack(pairs._pack(np.array(values, float)), len(values)), values, equal_nan=True)
