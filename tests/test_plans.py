@@ -5,7 +5,7 @@ import re
 
 from tickframe.operators import bars as bar_ops
 from tickframe.operators import pairs, series, stats
-from tickframe.plans import markets
+from tickframe.plans import markets, statistics
 from tickframe.sources.tables import daily_bars
 from tickframe.streaming import market_days
 from tickframe.streaming.batches import BARS_SCHEMA
@@ -64,3 +64,17 @@ def test_market_days_keep_a_row_per_symbol_and_month(spark, scratch):
     spark.createDataFrame([], market_days.COUNTS_SCHEMA).write.parquet(f"{scratch}/counts/batch_id=0")
     text = plan_text(market_days.market_day_counts(spark, scratch))
     assert not re.search(r"keys=\[[^]]*trade_date#\d+, sym#", text)
+
+
+def test_returns_are_worked_out_before_they_are_correlated(spark, scratch):
+    # Made-up bars: on the second day a later version replaces the first, and two versions tie but for the close.
+    rows = [(sym, f"2020-01-0{day}", close, f"2020-01-0{day} {hour}:00:00") for sym in ("A", "B")
+            for day, close, hour in ((1, 10.0, 18), (2, 99.0, 18), (2, 11.0, 19), (2, 12.0, 19), (3, 9.0, 18), (4, 9.5, 18))]
+    bars = spark.createDataFrame(rows, "sym string, day string, close double, at string").selectExpr(
+        "sym", "'M' as market_code", "date(day) as trade_date", "close as open", "close as high", "close as low", "close",
+        "1L as volume", "close as adj_close", "'feed' as feed", "timestamp(at) as received_at")
+    bars.write.parquet(f"{scratch}/daily_bars.parquet")
+    assert sorted(bar_ops.latest_closes(bars).collect()) == sorted(bar_ops.latest_bars(bars).select("sym", "trade_date", "close").collect())
+    found = statistics.return_correlation(spark, scratch)
+    assert "received_at" not in plan_text(found)
+    assert [(row.n_shared, round(row.pcc, 9)) for row in found.collect()] == [(3, 1.0)]
