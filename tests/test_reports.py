@@ -72,3 +72,12 @@ def test_analysis_of_empty_input_gives_headers_only(spark, scratch):
     assert all(r["line_no"] == 1 for r in out)
     matrix = [r["line"] for r in out if r["report"] == reports.PRICE_PCC_FILE]
     assert matrix == ["     \t"]
+
+
+def test_matrix_stores_values_as_printed(spark, monkeypatch):
+    kept, store = [], reports.stored
+    monkeypatch.setattr(reports, "stored", lambda df, name: kept.append(dict(df.dtypes)) or store(df, name))
+    found = spark.createDataFrame([("A", "B", 0.0625), ("A", "C", None), ("B", "C", -1.0)], "sym1 string, sym2 string, pcc double")
+    lines = [row.line for row in reports.correlation_matrix_report(found).orderBy("line_no").collect()]
+    assert [line.split("\t")[2:4] for line in lines[1:3]] == [["0.063", "NaN"], ["     ", "-1.000"]]
+    assert "double" not in kept[0].values()
